@@ -209,8 +209,11 @@ def latest_action_per_user(table: DataFrame) -> DataFrame:
 # schema migration and merges
 
 
-def in_reader_shape(actions: DataFrame, channel_default: str = "web") -> DataFrame:
-    """Event rows in the latest reader shape: event_id widened, channel defaulted."""
+def in_reader_shape(actions: DataFrame, channel_default: str = "web", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Event rows in the latest reader shape: event_id widened, channel defaulted.
+
+    ``keep`` names further columns carried after the reader's fields.
+    """
     channel = F.col("channel") if "channel" in actions.columns else F.lit(channel_default)
     return actions.select(
         "event_timestamp",
@@ -219,6 +222,7 @@ def in_reader_shape(actions: DataFrame, channel_default: str = "web") -> DataFra
         "device_type",
         "user_id",
         channel.cast("string").alias("channel"),
+        *keep,
     )
 
 

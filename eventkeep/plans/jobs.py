@@ -20,6 +20,7 @@ from eventkeep.functions.schema import EVENT_COLUMNS
 from eventkeep.operators import actions as act
 from eventkeep.operators import codec, validate
 from eventkeep.sources import topic as topics
+from eventkeep.sources.events_table import events_as_actions
 from eventkeep.sources.tables import ENVELOPE_COLUMNS, ENVELOPE_DDL, MESSAGE_KEY, read_table
 from eventkeep.streaming import ingest as ing
 from eventkeep.streaming.sink import microbatch_sink, read_batches
@@ -244,7 +245,8 @@ def migrate_actions_to_latest_job(spark: SparkSession, base_dir: str) -> DataFra
     schemas = read_table(spark, base_dir, "schemas")
     reader = codec.reader_fields(schemas, MAIN_TOPIC)
     path = os.path.join(work_dir(spark, "migrated"), "table")
-    act.migrate_to_reader(act.upsert_actions(_action_log(spark, base_dir)), reader).write.parquet(path)
+    channel = next((f.default for f in reader if f.name == "channel"), "web")
+    act.in_reader_shape(act.upsert_actions(_action_log(spark, base_dir)), channel).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -255,13 +257,8 @@ def backfill_actions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     decoded = codec.decode_to_latest(messages, schemas, MAIN_TOPIC, keep=[*MESSAGE_KEY, "timestamp"])
     valid = decoded.where(F.col("reject_reason").isNull() & (F.col("user_id") != F.lit("")))
     incoming = act.messages_as_actions(valid)
-    existing = _action_log(spark, base_dir)
-    existing = act.in_reader_shape(existing).select(
-        "*", *[F.col(c) for c in act.WRITE_COLUMNS]
-    ) if False else existing.select(
-        "event_timestamp", F.col("event_id").cast("bigint").alias("event_id"), "event_type", "device_type",
-        "user_id", F.lit("web").alias("channel"), *act.WRITE_COLUMNS,
-    )
+    log = _action_log(spark, base_dir)
+    existing = act.in_reader_shape(log, keep=tuple(act.WRITE_COLUMNS))
     path = os.path.join(work_dir(spark, "backfilled"), "table")
     act.merge_writes(existing, incoming).write.parquet(path)
     return spark.read.parquet(path)
@@ -272,8 +269,11 @@ def backfill_actions_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history_from_shared_events_job(spark: SparkSession, base_dir: str, user_id: str = "7") -> DataFrame:
-    from eventkeep.plans.shared_events import events_as_actions
+    """User ``user_id``'s history after adapting the generic events table and upserting it.
 
-    records = events_as_actions(read_table(spark, base_dir, "events"))
+    Per (user, second) the record with the greatest (event_id, event_type,
+    device_type) is kept.
+    """
+    records = events_as_actions(read_table(spark, base_dir, "events")).where(F.col("valid")).drop("valid")
     keyed = act.latest_by_key(records, act.KEY, ["event_id", "event_type", "device_type"])
     return act.user_history(keyed, user_id)

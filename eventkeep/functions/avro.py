@@ -53,7 +53,8 @@ def varint_hex(z: Column) -> Column:
     parts = []
     for i in range(MAX_VARINT_BYTES):
         rest = F.shiftrightunsigned(z, 7 * i)
-        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0
+        # the last group never continues (and a shift by 70 would wrap to 6)
+        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0 if i + 1 < MAX_VARINT_BYTES else F.lit(False)
         byte = rest.bitwiseAND(F.lit(127)).bitwiseOR(F.when(more, F.lit(128)).otherwise(F.lit(0)))
         group = F.lpad(F.hex(byte), 2, "0")
         parts.append(group if i == 0 else F.when(rest != 0, group).otherwise(F.lit("")))

@@ -27,7 +27,8 @@ def events_as_actions(events: DataFrame) -> DataFrame:
     """
     k_text = F.get_json_object(F.col("props"), "$.k")
     k = F.when(k_text.rlike(r"^[0-9]+$"), k_text.try_cast("decimal(38,0)"))
-    device = F.element_at(F.array(*[F.lit(d) for d in DEVICE_BY_K]), (k % 3).cast("int") + 1)
+    # guarded: element_at over a literal array does not return null for a null index here
+    device = F.when(k.isNotNull(), F.element_at(F.array(*[F.lit(d) for d in DEVICE_BY_K]), (k % 3).cast("int") + 1))
     event_id = F.when(
         F.col("event_id").between(-(2**31), 2**31 - 1), F.col("event_id").cast("int")
     )

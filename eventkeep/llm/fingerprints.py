@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from eventkeep.llm.common import partitions, stored
 
-#: A line, or a part of one that ends with a sentence after 100 characters or more.
-PASSAGE = r"[^\n]{100,}?[.!?]+\s|[^\n]+"
+#: A line, or a part of one that ends with a sentence after 200 characters or more.
+PASSAGE = r"[^\n]{200,}?[.!?]+\s|[^\n]+"
 #: The low bits of a digest check the others, which tells a single digest from a mix.
 CHECK = (1 << 20) - 1
 PLACES = 3
@@ -44,16 +44,13 @@ def passages(text: Column) -> Column:
 
 def toggled(cells: Column, digests: Column, side: Column, salt: int) -> Column:
     """``cells``, ``side`` rows of as many, with each digest added to its places or taken out of them."""
-    place = lambda d, i: F.pmod(F.xxhash64(d, F.lit(i), F.lit(salt)), side * side).cast("int")
-    entries = F.flatten(F.transform(digests, lambda d: F.array(*(F.struct(place(d, i).alias("at"), d.alias("digest")) for i in range(PLACES)))))
-
-    def changed(items: Column, at: Column, item: Column) -> Column:
-        return F.concat(F.slice(items, F.lit(1), at), F.array(item), F.slice(items, at + 2, side))
+    place = lambda d, i: F.pmod(F.xxhash64(d, F.lit(i), F.lit(salt)), side)
+    entry = lambda d, i: F.struct(place(d, 2 * i).alias("row"), place(d, 2 * i + 1).alias("column"), d.alias("digest"))
+    entries = F.flatten(F.transform(digests, lambda d: F.array(*(entry(d, i) for i in range(PLACES)))))
 
     def toggle(cells: Column, entry: Column) -> Column:
-        row, column = F.floor(entry["at"] / side).cast("int"), entry["at"] % side
-        old = F.get(cells, row)
-        return changed(cells, row, changed(old, column, F.get(old, column).bitwiseXOR(entry["digest"])))
+        cell = lambda c, column: F.when(column == entry["column"], c.bitwiseXOR(entry["digest"])).otherwise(c)
+        return F.transform(cells, lambda line, row: F.when(row == entry["row"], F.transform(line, cell)).otherwise(line))
 
     return F.aggregate(entries, cells, toggle)
 

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -104,10 +105,11 @@ class Encoder:
     Texts are cut only where no token can cross: at white space for a
     vocabulary that drops it, else before a single space that starts a word.
     Texts in which such a cut could move a token boundary are encoded whole.
-    At most ``kept`` pieces are remembered from one batch to the next.
+    Pieces are remembered from one batch to the next; when there are ``kept`` of
+    them, those used most stay.
     """
 
-    def __init__(self, path: str, drops_space: bool, kept: int = 600_000):
+    def __init__(self, path: str, drops_space: bool, kept: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -118,14 +120,28 @@ class Encoder:
     def clear(self) -> None:
         self.places: dict[str, int] = {}
         self.ids = np.empty(0, "u4")
-        self.starts, self.lengths = np.empty(0, "i8"), np.empty(0, "i8")
+        self.starts, self.lengths, self.uses = np.empty(0, "i8"), np.empty(0, "i8"), np.empty(0, "i8")
+
+    def forget(self) -> None:
+        """Keep the half of the pieces that were used most."""
+        stay = np.sort(np.argsort(-self.uses, kind="stable")[: self.kept // 2])
+        pieces = list(self.places)
+        self.places = {pieces[i]: n for n, i in enumerate(stay)}
+        self.ids = self.ids[gather_runs(self.starts[stay], self.lengths[stay])]
+        self.lengths, self.uses = self.lengths[stay], self.uses[stay]
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
     def learn(self, pieces: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), "i8", len(found))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), "u4", int(lengths.sum()))])
+        lengths, ids = [], []
+        for i in range(0, len(pieces), 5000):
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces[i : i + 5000], add_special_tokens=False)]
+            lengths += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), "u4"))
+        size = np.array(lengths, "i8")
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(size) - size])
+        self.lengths = np.concatenate([self.lengths, size])
+        self.uses = np.concatenate([self.uses, np.zeros(len(size), "i8")])
+        self.ids = np.concatenate([self.ids, *ids])
         self.places.update(zip(pieces, range(len(self.places), len(self.places) + len(pieces))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -142,12 +158,14 @@ class Encoder:
             counts = np.diff(lists.offsets.to_numpy())
             coded = lists.flatten().dictionary_encode()
             codes, pieces = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
-        if len(self.places) + len(pieces) > self.kept:
-            self.clear()
+        if len(self.places) > self.kept:
+            self.forget()
         pieces = pieces.to_pylist()
         if new := [x for x in pieces if x not in self.places]:
             self.learn(new)
-        at = np.fromiter((self.places[x] for x in pieces), "i8", len(pieces))[codes]
+        place = np.fromiter((self.places[x] for x in pieces), "i8", len(pieces))
+        self.uses[place] += np.bincount(codes, minlength=len(pieces))
+        at = place[codes]
         lengths = self.lengths[at]
         ids = self.ids[gather_runs(self.starts[at], lengths)]
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)]

@@ -1,38 +1,29 @@
-"""Dense positions within groups, computed without funnelling a group into one task.
+"""Dense positions within groups, without a task that holds a whole group.
 
-A plain ``row_number()`` over ``Window.partitionBy(group)`` sends each group to
-a single task; with a handful of groups (topic partitions, a hot user) that is
-one task per group over all of its rows. Here the rows are range-sorted across
-all tasks instead, each task counts its rows per group, and a small table of
-per-(task, group) counts gives every task its starting position.
+A plain ``row_number()`` over a group sends it to a single task. With few
+groups, such as the partitions of a topic, that is one task for all rows of a
+group. Here each group is cut into slices by a hash of its rows. Rows are
+numbered within their slice, and the sizes of the slices before it are added.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventkeep.sources.tables import broadcast_if_small
 
+def positions_within(df: DataFrame, group: list[str], keys: list[str], name: str = "position") -> DataFrame:
+    """Add ``name``: 1, 2, 3, ... within each ``group``.
 
-def positions_within(df: DataFrame, group: list[str], order: list[Column | str], name: str = "position") -> DataFrame:
-    """Add ``name``: 1, 2, 3, ... within each ``group`` in ``order`` (which must be unique)."""
-    keys = [F.col(g) for g in group] + [F.col(o) if isinstance(o, str) else o for o in order]
-    ranked = df.orderBy(*keys).select(
-        "*",
-        F.spark_partition_id().alias("_task"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
-    per_task = ranked.groupBy("_task", *group).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first")
-    )
-    before = Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    # one row per (task, group): bounded by tasks x groups, small enough to broadcast when checked
-    starts = per_task.select(
-        "_task", *group, "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_before")
-    )
-    joined = ranked.join(broadcast_if_small(starts), ["_task", *group])
-    return joined.select(
-        *df.columns, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).alias(name)
-    )
+    Rows that are equal in ``keys`` must be equal altogether; then running it
+    again gives the same result.
+    """
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(*keys), F.lit(slices)).cast("int"))
+    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sliced.groupBy(*group, "_slice").agg(F.count("*").alias("_rows"))
+    starts = sizes.select(*group, "_slice", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    row = F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*keys))
+    numbered = sliced.withColumn("_row", row).join(starts, [*group, "_slice"])
+    return numbered.select(*df.columns, (F.col("_before") + F.col("_row")).alias(name))

@@ -6,7 +6,7 @@ import json
 from dataclasses import dataclass
 from typing import Any
 
-SUPPORTED_KINDS = ("int", "long", "string")
+SPARK_TYPES = {"int": "int", "long": "bigint", "string": "string"}
 
 
 @dataclass(frozen=True)
@@ -16,6 +16,10 @@ class Field:
     default: Any = None
     has_default: bool = False
 
+    @property
+    def spark_type(self) -> str:
+        return SPARK_TYPES[self.kind]
+
 
 def parse_record_schema(schema_json: str) -> list[Field]:
     """Fields of a flat Avro record schema; only int, long and string are supported.
@@ -28,7 +32,7 @@ def parse_record_schema(schema_json: str) -> list[Field]:
     fields = []
     for f in doc["fields"]:
         kind = f["type"]
-        if kind not in SUPPORTED_KINDS:
+        if kind not in SPARK_TYPES:
             raise ValueError(f"field {f['name']!r}: Avro type {kind!r} is not supported")
         fields.append(Field(f["name"], kind, f.get("default"), "default" in f))
     return fields
@@ -44,5 +48,3 @@ EVENT_FIELDS = [
     Field("user_id", "string"),
 ]
 EVENT_COLUMNS = [f.name for f in EVENT_FIELDS]
-
-SPARK_TYPES = {"int": "int", "long": "bigint", "string": "string"}

@@ -7,7 +7,7 @@ keeps, per key, the row with the greatest write position, so replays and
 retried appends never change what readers see. Compaction rewrites the table
 as its upserted form, clustered by user and newest first.
 
-Every key-level step is a hash aggregate on the full key (evenly spread, with
+Every key-level step is an aggregate on the full key (evenly spread, with
 map-side combine), and per-user steps are split into bounded (user, day) slices,
 so one very active user never lands in a single task.
 """
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventkeep.functions.schema import EVENT_COLUMNS
+from eventkeep.functions.schema import EVENT_COLUMNS, Field
+from eventkeep.sources.tables import ENVELOPE_COLUMNS
 
 KEY = ["user_id", "event_timestamp"]
 WRITE_COLUMNS = ["write_ts", "write_partition", "write_offset"]
@@ -27,6 +28,7 @@ LOOKUP_COLUMNS = ["position", "event_timestamp", "event_id", "event_type", "devi
 
 DEFAULT_BUCKETS = 64
 SECONDS_PER_DAY = 86_400
+BUCKET_COLUMNS = ["buckets", "user_bucket"]
 
 
 # ---------------------------------------------------------------------------
@@ -36,8 +38,8 @@ SECONDS_PER_DAY = 86_400
 def latest_by_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """One row per ``key``: the row whose ``order`` columns compare greatest.
 
-    A ``max`` over a struct led by the order columns, so it is a hash aggregate
-    with partial (map-side) aggregation; rows tied on the whole struct are
+    A ``max`` over a struct led by the order columns, which
+    is combined map-side before the shuffle; rows tied on the whole struct are
     identical, so any of them is the answer.
     """
     rest = [c for c in df.columns if c not in key and c not in order]
@@ -52,17 +54,19 @@ def upsert_actions(actions: DataFrame) -> DataFrame:
 
 def superseded_writes(actions: DataFrame) -> DataFrame:
     """Writes that a later write of the same key replaced, with the replacing write's position."""
-    writes = actions.select(*ACTION_COLUMNS).dropDuplicates(["write_partition", "write_offset"])
-    winners = upsert_actions(actions).select(
-        *KEY,
-        F.col("write_partition").alias("winner_write_partition"),
-        F.col("write_offset").alias("winner_write_offset"),
+    # a key is one user's second, so few writes share it
+    newest = Window.partitionBy(*KEY).orderBy(*[F.col(c).desc() for c in WRITE_COLUMNS])
+    place = F.struct("write_partition", "write_offset")
+    return (
+        actions.select(*ACTION_COLUMNS)
+        .withColumns({"_winner": F.first(place).over(newest), "_newer": F.lag(place).over(newest)})
+        .where((place != F.col("_winner")) & (place != F.col("_newer")))
+        .select(
+            *ACTION_COLUMNS,
+            F.col("_winner.write_partition").alias("winner_write_partition"),
+            F.col("_winner.write_offset").alias("winner_write_offset"),
+        )
     )
-    # key-to-key join; AQE splits a skewed key's partition if one key is hot
-    return writes.join(winners, KEY).where(
-        (F.col("write_partition") != F.col("winner_write_partition"))
-        | (F.col("write_offset") != F.col("winner_write_offset"))
-    ).select(*ACTION_COLUMNS, "winner_write_partition", "winner_write_offset")
 
 
 # ---------------------------------------------------------------------------
@@ -72,16 +76,19 @@ def superseded_writes(actions: DataFrame) -> DataFrame:
 def messages_as_actions(decoded: DataFrame) -> DataFrame:
     """Decoded message rows as action rows, the envelope position becoming the write position."""
     return decoded.select(
-        *[c for c in decoded.columns if c in EVENT_COLUMNS or c == "channel"],
+        *[c for c in decoded.columns if c not in (*ENVELOPE_COLUMNS, "schema_id", "reject_reason")],
         F.col("timestamp").alias("write_ts"),
         F.col("partition").alias("write_partition"),
         F.col("offset").alias("write_offset"),
     )
 
 
-def append_actions(batch: DataFrame, table_path: str) -> None:
-    """Append a batch to the action table as is; merging happens when the table is read."""
-    batch.select(*ACTION_COLUMNS).write.mode("append").parquet(table_path)
+def append_actions(batch: DataFrame, table: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Append a batch to the action table as is; merging happens when the table is read.
+
+    ``fmt`` and ``options`` name the sink, such as a connector to a key-value store.
+    """
+    batch.select(*ACTION_COLUMNS).write.mode("append").format(fmt).options(**(options or {})).save(table)
 
 
 # ---------------------------------------------------------------------------
@@ -112,7 +119,7 @@ def newest_first_positions(df: DataFrame, user: str = "user_id", ts: str = "even
 # layout
 
 
-def user_bucket(user: Column, buckets: int) -> Column:
+def user_bucket(user: Column, buckets: int | Column) -> Column:
     """Storage bucket of a user: a stable hash of the exact user id."""
     return F.pmod(F.xxhash64(user), F.lit(buckets)).cast("int")
 
@@ -122,22 +129,25 @@ def cluster_by_user(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS, fi
 
     Rows are range-partitioned on (bucket, user, time desc), so one busy user
     is spread over several files of its bucket instead of one task; each file
-    is sorted the same way. The output path must be new.
+    is sorted the same way. The number of buckets is kept with the table, as the
+    folder level above them. The output path must be new.
     """
     n_files = files or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     order = [F.col("user_bucket"), F.col("user_id"), F.col("event_timestamp").desc()]
     (
-        df.withColumn("user_bucket", user_bucket(F.col("user_id"), buckets))
+        df.withColumns({"buckets": F.lit(buckets), "user_bucket": user_bucket(F.col("user_id"), buckets)})
         .repartitionByRange(int(n_files), *order)
         .sortWithinPartitions(*order)
         .write.mode("errorifexists")
-        .partitionBy("user_bucket")
+        .partitionBy(*BUCKET_COLUMNS)
         .parquet(path)
     )
 
 
-def read_clustered(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def of_user(clustered: DataFrame, user_id: str) -> DataFrame:
+    """One user's rows of a table in bucket folders, reading only that user's bucket."""
+    user = F.lit(user_id)
+    return clustered.where((F.col("user_bucket") == user_bucket(user, F.col("buckets"))) & (F.col("user_id") == user))
 
 
 def compact_actions(actions: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -186,55 +196,55 @@ def user_history(table: DataFrame, user_id: str, limit: int | None = None) -> Da
     return newest_first_positions(rows).select(*LOOKUP_COLUMNS)
 
 
-def preview_actions(table: DataFrame, n: int = 10) -> DataFrame:
-    """Any ``n`` rows of the table."""
-    return table.select(*EVENT_COLUMNS).limit(n)
+def _of_keys(actions: DataFrame, keys: DataFrame) -> DataFrame:
+    """The writes of a few keys: ``keys`` is limited to the rows of a preview, so it is broadcast."""
+    return actions.join(F.broadcast(keys), KEY, "left_semi")
+
 
+def preview_actions(actions: DataFrame, n: int = 10) -> DataFrame:
+    """Any ``n`` rows of the table that ``actions`` were appended to."""
+    keys = actions.select(*KEY).distinct().limit(n)
+    return upsert_actions(_of_keys(actions, keys)).select(*EVENT_COLUMNS)
 
-def preview_actions_ordered(table: DataFrame, n: int = 10) -> DataFrame:
+
+def preview_actions_ordered(actions: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows in key order (user ascending, newest first), numbered."""
     order = [F.col("user_id").asc(), F.col("event_timestamp").desc()]
-    first = table.select(*EVENT_COLUMNS).orderBy(*order).limit(n)
+    keys = actions.select(*KEY).distinct().orderBy(*order).limit(n)
+    first = upsert_actions(_of_keys(actions, keys))
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *EVENT_COLUMNS).select(
         *LOOKUP_COLUMNS
     )
 
 
-def latest_action_per_user(table: DataFrame) -> DataFrame:
-    """Each user's row with the greatest event_timestamp."""
-    return latest_by_key(table.select(*EVENT_COLUMNS), ["user_id"], ["event_timestamp"]).select(*EVENT_COLUMNS)
+def latest_action_per_user(actions: DataFrame) -> DataFrame:
+    """Each user's row with the greatest event_timestamp, in its latest write."""
+    order = ["event_timestamp", *WRITE_COLUMNS]
+    return latest_by_key(actions.select(*ACTION_COLUMNS), ["user_id"], order).select(*EVENT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
 # schema migration and merges
 
 
-def in_reader_shape(actions: DataFrame, channel_default: str = "web", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Event rows in the latest reader shape: event_id widened, channel defaulted.
+def in_reader_shape(actions: DataFrame, reader: list[Field], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Event rows with the fields of ``reader``: numbers widened, missing fields at their default.
 
     ``keep`` names further columns carried after the reader's fields.
     """
-    channel = F.col("channel") if "channel" in actions.columns else F.lit(channel_default)
-    return actions.select(
-        "event_timestamp",
-        F.col("event_id").cast("bigint").alias("event_id"),
-        "event_type",
-        "device_type",
-        "user_id",
-        channel.cast("string").alias("channel"),
-        *keep,
-    )
 
+    def field(f: Field) -> Column:
+        value = F.col(f.name) if f.name in actions.columns else F.lit(f.default)
+        return value.cast(f.spark_type).alias(f.name)
 
-READER_COLUMNS = ["event_timestamp", "event_id", "event_type", "device_type", "user_id", "channel"]
+    return actions.select(*map(field, reader), *keep)
 
 
 def merge_writes(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Union two write sets in reader shape and keep the latest write per key.
+    """Union two write sets of one shape and keep the latest write per key.
 
     Both sides carry (write_ts, write_partition, write_offset) and compare as
     one order.
     """
-    cols = [*READER_COLUMNS, *WRITE_COLUMNS]
-    both = existing.select(*cols).unionByName(incoming.select(*cols))
-    return latest_by_key(both, KEY, WRITE_COLUMNS).select(*READER_COLUMNS)
+    both = existing.unionByName(incoming)
+    return latest_by_key(both, KEY, WRITE_COLUMNS).select(*[c for c in existing.columns if c not in WRITE_COLUMNS])

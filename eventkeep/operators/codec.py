@@ -2,8 +2,8 @@
 
 The schema catalogue (subject, version, schema_id, schema_json) plays the part
 of a schema registry. Its rows are read once on the driver to build the decode
-expressions, as a registry client fetches schemas at start-up; the catalogue is
-checked to be small before that. Message rows never leave the executors.
+expressions, as a registry client fetches schemas at start-up. Message rows
+never leave the executors.
 """
 
 from __future__ import annotations
@@ -20,11 +20,7 @@ from eventkeep.functions.avro import (
     resolve_to,
 )
 from eventkeep.functions.schema import EVENT_COLUMNS, EVENT_FIELDS, Field, parse_record_schema
-from eventkeep.sources.tables import MESSAGE_KEY, broadcast_if_small, distinct_messages
-
-# Catalogue rows fetched to the driver at most; a registry holds a handful
-# of versions per subject.
-CATALOGUE_MAX_ROWS = 10_000
+from eventkeep.sources.tables import MESSAGE_KEY, distinct_messages
 
 EVENT_SCHEMA_ID = 1
 DEFAULT_SUBJECT = "events-topic"
@@ -59,16 +55,9 @@ def latest_reader_schema(schemas: DataFrame) -> DataFrame:
     )
 
 
-def _catalogue_rows(df: DataFrame) -> list:
-    rows = df.limit(CATALOGUE_MAX_ROWS + 1).collect()
-    if len(rows) > CATALOGUE_MAX_ROWS:
-        raise ValueError("schema catalogue is larger than a registry should be")
-    return rows
-
-
 def writer_layouts(schemas: DataFrame) -> list[WriterLayout]:
     """Every schema id in the catalogue with its parsed field list."""
-    rows = _catalogue_rows(schemas.select("schema_id", "schema_json").dropDuplicates(["schema_id"]))
+    rows = schemas.select("schema_id", "schema_json").dropDuplicates(["schema_id"]).collect()
     return [
         WriterLayout(int(r.schema_id), tuple(parse_record_schema(r.schema_json)))
         for r in sorted(rows, key=lambda r: r.schema_id)
@@ -77,7 +66,7 @@ def writer_layouts(schemas: DataFrame) -> list[WriterLayout]:
 
 def reader_fields(schemas: DataFrame, subject: str) -> list[Field]:
     """Fields of the subject's latest schema, fixed when the job is built."""
-    rows = _catalogue_rows(latest_reader_schema(schemas).where(F.col("subject") == subject))
+    rows = latest_reader_schema(schemas.where(F.col("subject") == subject)).collect()
     if not rows:
         raise ValueError(f"subject {subject!r} has no schema")
     return parse_record_schema(rows[0].schema_json)
@@ -104,14 +93,24 @@ def compatible_layouts(layouts: list[WriterLayout], reader: list[Field]) -> list
     return out
 
 
-def decode_events(messages: DataFrame, schemas: DataFrame, schema_id: int = EVENT_SCHEMA_ID) -> DataFrame:
-    """Decode messages written under one schema id, with a reject reason per bad message."""
+def decode_events(
+    messages: DataFrame,
+    schemas: DataFrame,
+    schema_id: int = EVENT_SCHEMA_ID,
+    keep: list[str] | None = None,
+    dedupe: bool = True,
+) -> DataFrame:
+    """Decode messages written under one schema id, with a reject reason per bad message.
+
+    ``keep`` lists envelope columns carried through (the message key by default).
+    """
+    keep = keep or MESSAGE_KEY
     layouts = [lay for lay in writer_layouts(schemas) if lay.schema_id == schema_id]
     if not layouts:
         raise ValueError(f"schema id {schema_id} is not in the catalogue")
     fields = list(layouts[0].fields)
-    decoded = decode_values(distinct_messages(messages), layouts, MESSAGE_KEY)
-    return resolve_to(decoded, layouts, fields, MESSAGE_KEY).drop("schema_id")
+    decoded = decode_values(distinct_messages(messages) if dedupe else messages, layouts, keep)
+    return resolve_to(decoded, layouts, fields, keep).drop("schema_id")
 
 
 def decode_to_latest(
@@ -141,8 +140,8 @@ def attach_writer_schema(messages: DataFrame, schemas: DataFrame) -> DataFrame:
         schemas.select(F.col("schema_id").cast("bigint").alias("schema_id"), "schema_json")
         .dropDuplicates(["schema_id"])
     )
-    ids = distinct_messages(messages).select(*MESSAGE_KEY, header_schema_id(F.col("value")).alias("schema_id"))
-    return ids.join(broadcast_if_small(catalogue), "schema_id", "left").select(
+    ids = distinct_messages(messages.select(*MESSAGE_KEY, header_schema_id(F.col("value")).alias("schema_id")))
+    return ids.join(catalogue, "schema_id", "left").select(
         *MESSAGE_KEY, "schema_id", "schema_json"
     )
 
@@ -152,23 +151,25 @@ def messages_by_writer_schema(messages: DataFrame, schemas: DataFrame) -> DataFr
     v = F.col("value")
     sid = F.when(F.substring(v, 1, 1) == F.unhex(F.lit("00")), header_schema_id(v))
     counts = (
-        distinct_messages(messages)
-        .select("topic", sid.alias("schema_id"))
+        distinct_messages(messages.select(*MESSAGE_KEY, sid.alias("schema_id")))
         .groupBy("topic", "schema_id")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
     ids = schemas.select(F.col("schema_id").cast("bigint").alias("_id")).distinct()
     return (
-        counts.join(broadcast_if_small(ids), counts.schema_id == F.col("_id"), "left")
+        counts.join(ids, counts.schema_id == F.col("_id"), "left")
         .select("topic", "schema_id", F.col("_id").isNotNull().alias("known"), "messages")
     )
 
 
 def decode_reject_summary(messages: DataFrame, schemas: DataFrame, subject: str = DEFAULT_SUBJECT) -> DataFrame:
-    """Undecodable message count per reject reason."""
+    """Undecodable message count per reject reason.
+
+    Only the rejects are shuffled, to count archived copies once.
+    """
+    decoded = decode_to_latest(messages, schemas, subject, dedupe=False)
     return (
-        decode_to_latest(messages, schemas, subject)
-        .where(F.col("reject_reason").isNotNull())
+        distinct_messages(decoded.where(F.col("reject_reason").isNotNull()).select(*MESSAGE_KEY, "reject_reason"))
         .groupBy("reject_reason")
         .agg(F.count(F.lit(1)).alias("messages"))
     )

@@ -21,12 +21,13 @@ from eventkeep.operators import actions as act
 from eventkeep.operators import codec, validate
 from eventkeep.sources import topic as topics
 from eventkeep.sources.events_table import events_as_actions
-from eventkeep.sources.tables import ENVELOPE_COLUMNS, ENVELOPE_DDL, MESSAGE_KEY, read_table
+from eventkeep.sources.tables import ENVELOPE_COLUMNS, ENVELOPE_DDL, MESSAGE_KEY, distinct_messages, read_table, stream_location
 from eventkeep.streaming import ingest as ing
 from eventkeep.streaming.sink import microbatch_sink, read_batches
 
 MAIN_TOPIC = "events-topic"
 BACKFILL_TOPIC = "events-backfill"
+BATCH_BYTES = 256 << 30
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -37,9 +38,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def archive_stream_options() -> dict[str, str]:
-    """Stream only the topic archive file of a table folder."""
-    return {"pathGlobFilter": "messages.parquet"}
+def archive_stream(spark: SparkSession, base_dir: str) -> tuple[str, dict[str, str]]:
+    """Where the topic archive is streamed from, in batches of bounded size."""
+    source, options = stream_location(spark, base_dir, "messages")
+    return source, options | {"maxBytesPerTrigger": str(BATCH_BYTES)}
 
 
 # ---------------------------------------------------------------------------
@@ -49,15 +51,17 @@ def archive_stream_options() -> dict[str, str]:
 def scan_topic_job(spark: SparkSession, base_dir: str, topic: str = MAIN_TOPIC) -> DataFrame:
     """Stream one topic of the archive into a folder and read it back, one row per position."""
     out = work_dir(spark, "scan")
-    stream = topics.scan_topic(spark, base_dir, topic, options=archive_stream_options())
+    source, options = archive_stream(spark, base_dir)
+    stream = topics.scan_topic(spark, source, topic, options=options)
     microbatch_sink(stream, os.path.join(out, "rows"), os.path.join(out, "checkpoint"))
     rows = read_batches(spark, os.path.join(out, "rows"), ENVELOPE_DDL)
     return rows.dropDuplicates(["partition", "offset"]).select(*ENVELOPE_COLUMNS)
 
 
 def publish_messages_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The envelope rows that copy the backfill topic's payloads onto the main topic."""
-    return topics.copy_topic(read_table(spark, base_dir, "messages"), BACKFILL_TOPIC, MAIN_TOPIC)
+    """Append the backfill topic's payloads to the main topic; gives the rows as stored."""
+    rows = topics.copy_topic(read_table(spark, base_dir, "messages"), BACKFILL_TOPIC, MAIN_TOPIC)
+    return topics.published(rows, os.path.join(work_dir(spark, "published"), "topic"))
 
 
 def publish_events(records: DataFrame, existing: DataFrame, topic: str = MAIN_TOPIC) -> DataFrame:
@@ -69,7 +73,9 @@ def publish_events(records: DataFrame, existing: DataFrame, topic: str = MAIN_TO
 
 
 def publish_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return publish_events(read_table(spark, base_dir, "event_records"), read_table(spark, base_dir, "messages"))
+    """Append the valid typed records to the main topic; gives the rows as stored."""
+    rows = publish_events(read_table(spark, base_dir, "event_records"), read_table(spark, base_dir, "messages"))
+    return topics.published(rows, os.path.join(work_dir(spark, "published"), "topic"))
 
 
 def publish_events_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,15 +158,17 @@ def run_ingest(spark: SparkSession, source: str, schemas: DataFrame, out: str,
 def ingest_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the archive's main topic into the keyed table and read the table."""
     out = work_dir(spark, "ingest")
-    table, _ = run_ingest(spark, base_dir, read_table(spark, base_dir, "schemas"), out, archive_stream_options())
-    return ing.read_action_table(spark, table)
+    source, options = archive_stream(spark, base_dir)
+    schemas = read_table(spark, base_dir, "schemas")
+    table, _ = run_ingest(spark, source, schemas, out, options)
+    return ing.read_action_table(spark, table, schemas)
 
 
 def quarantine_rejects_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the archive's main topic through ingestion and read the quarantine."""
     out = work_dir(spark, "ingest")
-    _, quarantine = run_ingest(spark, base_dir, read_table(spark, base_dir, "schemas"), out,
-                               archive_stream_options())
+    source, options = archive_stream(spark, base_dir)
+    _, quarantine = run_ingest(spark, source, read_table(spark, base_dir, "schemas"), out, options)
     return ing.read_quarantine(spark, quarantine)
 
 
@@ -170,8 +178,9 @@ def end_to_end_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
     topic_dir = os.path.join(out, "topic")
     empty = spark.createDataFrame([], ENVELOPE_DDL)
     topics.append_to_topic(publish_events(read_table(spark, base_dir, "event_records"), empty), topic_dir)
-    table, _ = run_ingest(spark, topic_dir, read_table(spark, base_dir, "schemas"), out)
-    return ing.read_action_table(spark, table)
+    schemas = read_table(spark, base_dir, "schemas")
+    table, _ = run_ingest(spark, topic_dir, schemas, out)
+    return ing.read_action_table(spark, table, schemas)
 
 
 # ---------------------------------------------------------------------------
@@ -185,10 +194,9 @@ def _action_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def backfill_batch(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     """Backfill-topic messages that decode under schema 1 with a non-empty user id, as actions."""
     backfill = messages.where(F.col("topic") == BACKFILL_TOPIC)
-    decoded = codec.decode_events(backfill, schemas)
-    envelopes = backfill.dropDuplicates(MESSAGE_KEY).select(*MESSAGE_KEY, "timestamp")
+    decoded = codec.decode_events(backfill, schemas, keep=[*MESSAGE_KEY, "timestamp"], dedupe=False)
     ok = decoded.where(F.col("reject_reason").isNull() & (F.col("user_id") != F.lit("")))
-    return act.messages_as_actions(ok.join(envelopes, MESSAGE_KEY)).select(*act.ACTION_COLUMNS)
+    return act.messages_as_actions(distinct_messages(ok)).select(*act.ACTION_COLUMNS)
 
 
 def append_actions_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -225,15 +233,15 @@ def user_latest_actions_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def preview_actions_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return act.preview_actions(act.upsert_actions(_action_log(spark, base_dir)))
+    return act.preview_actions(_action_log(spark, base_dir))
 
 
 def preview_actions_ordered_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return act.preview_actions_ordered(act.upsert_actions(_action_log(spark, base_dir)))
+    return act.preview_actions_ordered(_action_log(spark, base_dir))
 
 
 def latest_action_per_user_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return act.latest_action_per_user(act.upsert_actions(_action_log(spark, base_dir)))
+    return act.latest_action_per_user(_action_log(spark, base_dir))
 
 
 def superseded_writes_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,8 +253,7 @@ def migrate_actions_to_latest_job(spark: SparkSession, base_dir: str) -> DataFra
     schemas = read_table(spark, base_dir, "schemas")
     reader = codec.reader_fields(schemas, MAIN_TOPIC)
     path = os.path.join(work_dir(spark, "migrated"), "table")
-    channel = next((f.default for f in reader if f.name == "channel"), "web")
-    act.in_reader_shape(act.upsert_actions(_action_log(spark, base_dir)), channel).write.parquet(path)
+    act.in_reader_shape(act.upsert_actions(_action_log(spark, base_dir)), reader).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -254,11 +261,11 @@ def backfill_actions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the decoded main topic into the appended action table, written to a new location."""
     schemas = read_table(spark, base_dir, "schemas")
     messages = read_table(spark, base_dir, "messages").where(F.col("topic") == MAIN_TOPIC)
-    decoded = codec.decode_to_latest(messages, schemas, MAIN_TOPIC, keep=[*MESSAGE_KEY, "timestamp"])
+    decoded = codec.decode_to_latest(messages, schemas, MAIN_TOPIC, keep=[*MESSAGE_KEY, "timestamp"], dedupe=False)
     valid = decoded.where(F.col("reject_reason").isNull() & (F.col("user_id") != F.lit("")))
     incoming = act.messages_as_actions(valid)
     log = _action_log(spark, base_dir)
-    existing = act.in_reader_shape(log, keep=tuple(act.WRITE_COLUMNS))
+    existing = act.in_reader_shape(log, codec.reader_fields(schemas, MAIN_TOPIC), keep=tuple(act.WRITE_COLUMNS))
     path = os.path.join(work_dir(spark, "backfilled"), "table")
     act.merge_writes(existing, incoming).write.parquet(path)
     return spark.read.parquet(path)

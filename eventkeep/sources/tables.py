@@ -1,11 +1,10 @@
-"""Batch readers for the Parquet tables the jobs work on, and small-side helpers."""
+"""Readers for the Parquet tables the jobs work on."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Envelope columns of a message topic, in the streaming source's order.
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
@@ -15,9 +14,6 @@ ENVELOPE_DDL = (
 )
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
-# A broadcast side must stay below this many rows; larger sides are shuffled.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
@@ -30,14 +26,32 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): archived copies of an envelope count once.
 
-    Copies are identical rows, so any survivor is the message. The hash
-    aggregate dedupes map-side before the shuffle; a key has at most a few
-    copies, so no key is hot.
+    Copies are identical rows, so any survivor is the message. A key has at most
+    a few copies, so no key is hot. Select the columns that are needed first:
+    whatever is left goes through the shuffle.
     """
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it under ``max_rows``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as it takes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, found = hadoop_path(spark, path)
+    return files.exists(found)
+
+
+def stream_location(spark: SparkSession, base_dir: str, name: str) -> tuple[str, dict[str, str]]:
+    """Where a file stream reads a table, and its options.
+
+    A stream reads folders. A table that is a folder is read as such; one that
+    is a single file is picked by name from the folder around it.
+    """
+    path = table_path(base_dir, name)
+    files, found = hadoop_path(spark, path)
+    if files.getFileStatus(found).isDirectory():
+        return path, {}
+    return base_dir, {"pathGlobFilter": f"{name}.parquet"}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkeep.functions.positions import positions_within
-from eventkeep.sources.tables import ENVELOPE_COLUMNS, ENVELOPE_DDL, MESSAGE_KEY, distinct_messages
+from eventkeep.sources.tables import ENVELOPE_COLUMNS, ENVELOPE_DDL, MESSAGE_KEY, distinct_messages, path_exists
 
 TOPIC_PARTITIONS = 8
 CREATE_TIME = 0
@@ -80,10 +80,10 @@ def publish_messages(
         .cast("int")
         .alias("partition"),
     )
-    numbered = positions_within(picked, ["partition"], [F.col("value"), *order], name="_pos")
+    numbered = positions_within(picked, ["partition"], ["value", *order], name="_pos")
     tails = topic_positions(existing, topic)
     return (
-        numbered.join(F.broadcast(tails), "partition", "left")
+        numbered.join(tails, "partition", "left")
         .select(
             F.lit(None).cast("binary").alias("key"),
             "value",
@@ -103,9 +103,39 @@ def copy_topic(messages: DataFrame, source_topic: str, target_topic: str) -> Dat
     return publish_messages(messages, payloads, target_topic, order=["_src_partition", "_src_offset"])
 
 
-def append_to_topic(rows: DataFrame, topic_dir: str) -> None:
-    """Store appended envelope rows in the topic archive folder."""
-    rows.select(*ENVELOPE_COLUMNS).write.mode("append").parquet(topic_dir)
+def append_to_topic(rows: DataFrame, target: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Append envelope rows to a topic.
+
+    ``target`` is the folder of an archive in the format ``fmt``. For
+    ``fmt="kafka"`` it is the bootstrap server list; the broker then gives the
+    offsets and times.
+    """
+    writer = rows.select(*ENVELOPE_COLUMNS).write.mode("append")
+    if fmt == "kafka":
+        writer = rows.select("key", "value", "topic", "partition").write.option("kafka.bootstrap.servers", target)
+        writer.format("kafka").options(**(options or {})).save()
+    else:
+        writer.format(fmt).options(**(options or {})).save(target)
+
+
+def published(rows: DataFrame, topic_dir: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Append ``rows`` to the archive at ``topic_dir`` and give them as they are stored there.
+
+    The rows of this call are told from earlier ones by their offsets, as each
+    append continues a partition where the last one ended.
+    """
+    spark = rows.sparkSession
+    read = lambda: spark.read.format(fmt).schema(ENVELOPE_DDL).load(topic_dir)
+    keys = ["topic", "partition"]
+    tails = None
+    if path_exists(spark, topic_dir):
+        # one row for each partition of a topic
+        tails = spark.createDataFrame(read().groupBy(*keys).agg(F.max("offset").alias("_tail")).collect(), "topic string, partition int, _tail bigint")
+    append_to_topic(rows, topic_dir, fmt, options)
+    if tails is None:
+        return read()
+    new = read().join(tails, keys, "left").where(F.col("_tail").isNull() | (F.col("offset") > F.col("_tail")))
+    return new.select(*ENVELOPE_COLUMNS)
 
 
 def delivery_summary(messages: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ once per batch id:
 * valid records go to the action table as rows carrying their message's
   position ``(timestamp, partition, offset)`` as write position, partitioned by
   user bucket and sorted user-then-newest inside each file. Readers see the
-  table through the upsert, so a retried or replayed batch changes nothing and
-  late records land at their own time, however old;
+  table through the upsert, so a retried or replayed batch or an archived copy
+  changes nothing and late records land at their own time, however old;
 * rejects go to the quarantine with their envelope and reason, partitioned by
   sending day; a reject already quarantined by another batch (an archived copy)
   is skipped, looking only at the days the batch touches.
@@ -16,24 +16,25 @@ once per batch id:
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventkeep.functions.avro import decode_values, resolve_to
 from eventkeep.operators.actions import (
+    BUCKET_COLUMNS,
     DEFAULT_BUCKETS,
     KEY,
-    READER_COLUMNS,
     WRITE_COLUMNS,
     latest_by_key,
+    messages_as_actions,
+    of_user,
     user_bucket,
 )
 from eventkeep.operators.codec import DEFAULT_SUBJECT, compatible_layouts, reader_fields, writer_layouts
-from eventkeep.sources.tables import ENVELOPE_COLUMNS, MESSAGE_KEY
+from eventkeep.sources.tables import ENVELOPE_COLUMNS, MESSAGE_KEY, distinct_messages, path_exists
 from eventkeep.sources.topic import scan_topic
-from eventkeep.streaming.sink import batch_folder, replace_batch, run_to_end
+from eventkeep.streaming.sink import batch_name, replace_batch, run_to_end
 
 EMPTY_USER_ID = "empty_user_id"
 QUARANTINE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "reject_reason"]
@@ -43,17 +44,8 @@ QUARANTINE_DDL = (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-ACTION_TABLE_DDL = (
-    "event_timestamp bigint, event_id bigint, event_type string, device_type string, user_id string, "
-    "channel string, write_ts timestamp, write_partition int, write_offset bigint, batch string, user_bucket int"
-)
+# Formats whose tables are folders; any other sink is a connector to a store.
+FOLDER_FORMATS = ("parquet", "orc", "json", "avro")
 
 
 class Ingest:
@@ -67,6 +59,8 @@ class Ingest:
         checkpoint: str,
         subject: str = DEFAULT_SUBJECT,
         buckets: int = DEFAULT_BUCKETS,
+        sink_format: str = "parquet",
+        sink_options: dict[str, str] | None = None,
     ) -> None:
         self.reader = reader_fields(schemas, subject)
         self.layouts = compatible_layouts(writer_layouts(schemas), self.reader)
@@ -74,10 +68,11 @@ class Ingest:
         self.quarantine = quarantine
         self.checkpoint = checkpoint
         self.buckets = buckets
+        self.sink_format = sink_format
+        self.sink_options = sink_options or {}
 
     def decode(self, envelopes: DataFrame) -> DataFrame:
-        distinct = envelopes.dropDuplicates(MESSAGE_KEY)
-        decoded = decode_values(distinct, self.layouts, ENVELOPE_COLUMNS)
+        decoded = decode_values(envelopes, self.layouts, ENVELOPE_COLUMNS)
         out = resolve_to(decoded, self.layouts, self.reader, ENVELOPE_COLUMNS)
         empty = out.reject_reason.isNull() & (F.col("user_id") == F.lit(""))
         return out.withColumn(
@@ -85,32 +80,41 @@ class Ingest:
         )
 
     def write_valid(self, decoded: DataFrame, batch_id: int) -> None:
-        rows = decoded.where(F.col("reject_reason").isNull()).select(
-            *[c for c in READER_COLUMNS],
-            F.col("timestamp").alias("write_ts"),
-            F.col("partition").alias("write_partition"),
-            F.col("offset").alias("write_offset"),
-            user_bucket(F.col("user_id"), self.buckets).alias("user_bucket"),
-        )
+        """Store a batch's valid rows, each user's together and newest first.
+
+        In a folder format each batch has its own folder. Another format is a
+        connector, such as that of a key-value store: rows are appended through
+        it, and the store's key makes a repeated batch harmless.
+        """
+        rows = messages_as_actions(decoded.where(F.col("reject_reason").isNull()))
+        if self.sink_format not in FOLDER_FORMATS:
+            rows.write.mode("append").format(self.sink_format).options(**self.sink_options).save()
+            return
         order = [F.col("user_bucket"), F.col("user_id"), F.col("event_timestamp").desc()]
-        replace_batch(rows.sortWithinPartitions(*order), self.table, self.checkpoint, batch_id, ["user_bucket"])
+        bucket = user_bucket(F.col("user_id"), self.buckets)
+        rows = rows.withColumns({"buckets": F.lit(self.buckets), "user_bucket": bucket})
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        replace_batch(
+            rows, self.table, self.checkpoint, batch_id, BUCKET_COLUMNS, self.sink_format, self.sink_options
+        )
 
     def write_rejects(self, decoded: DataFrame, batch_id: int) -> None:
         spark = decoded.sparkSession
         rejects = decoded.where(F.col("reject_reason").isNotNull()).select(
             *QUARANTINE_COLUMNS, F.to_date("timestamp").alias("day")
         )
-        own = os.path.basename(batch_folder(self.quarantine, self.checkpoint, batch_id))
-        if _exists(spark, self.quarantine):
+        rejects = distinct_messages(rejects)
+        own = batch_name(spark, self.checkpoint, batch_id)
+        if path_exists(spark, self.quarantine):
             # the batch's sending days: few per batch, used only to prune the lookup
             days = [r.day for r in rejects.select("day").distinct().collect()]
             if days:
                 earlier = (
                     spark.read.schema(QUARANTINE_DDL).parquet(self.quarantine)
-                    .where(F.col("day").isin(days) & (F.col("batch") != F.lit(own.split("=", 1)[1])))
-                    .select("topic", "partition", "offset")
+                    .where(F.col("day").isin(days) & (F.col("batch") != F.lit(own)))
+                    .select(*MESSAGE_KEY)
                 )
-                rejects = rejects.join(earlier, ["topic", "partition", "offset"], "left_anti")
+                rejects = rejects.join(earlier, MESSAGE_KEY, "left_anti")
         replace_batch(rejects, self.quarantine, self.checkpoint, batch_id, ["day"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -133,22 +137,44 @@ def ingest_events(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     available_now: bool = True,
-):
+    sink_format: str = "parquet",
+    sink_options: dict[str, str] | None = None,
+) -> StreamingQuery:
     """Stream ``topic`` from ``source`` into the keyed ``table`` and the ``quarantine``.
 
     ``fmt`` and ``options`` select the source (a Parquet archive folder, or
-    ``kafka`` with its options). Progress is checkpointed at ``checkpoint``;
+    ``kafka`` with its options), ``sink_format`` and ``sink_options`` the table's
+    sink (see ``Ingest.write_valid``). Progress is checkpointed at ``checkpoint``;
     restarting with the same checkpoint resumes without loss or duplication.
     """
     stream = scan_topic(spark, source, topic, fmt, options)
-    handler = Ingest(schemas, table, quarantine, checkpoint)
+    handler = Ingest(
+        schemas, table, quarantine, checkpoint, topic, sink_format=sink_format, sink_options=sink_options
+    )
     return run_to_end(stream, handler, checkpoint, available_now)
 
 
-def read_action_table(spark: SparkSession, table: str) -> DataFrame:
-    """The keyed table as readers see it: the latest write per (user_id, event_timestamp)."""
-    stored = spark.read.schema(ACTION_TABLE_DDL).parquet(table).select(*READER_COLUMNS, *WRITE_COLUMNS)
-    return latest_by_key(stored, KEY, WRITE_COLUMNS).select(*READER_COLUMNS)
+def read_action_table(
+    spark: SparkSession,
+    table: str,
+    schemas: DataFrame,
+    subject: str = DEFAULT_SUBJECT,
+    user_id: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """The keyed table as readers see it: the latest write per (user_id, event_timestamp).
+
+    It has the fields of the subject's latest schema. Rows stored before a field
+    was added have its default. With ``user_id`` only that user's bucket is read.
+    """
+    reader = reader_fields(schemas, subject)
+    fields = ", ".join(f"`{f.name}` {f.spark_type}" for f in reader)
+    layout = "write_ts timestamp, write_partition int, write_offset bigint, batch string, buckets int, user_bucket int"
+    stored = spark.read.format(fmt).schema(f"{fields}, {layout}").load(table)
+    if user_id is not None:
+        stored = of_user(stored, user_id)
+    values = [F.coalesce(f.name, F.lit(f.default).cast(f.spark_type)).alias(f.name) for f in reader]
+    return latest_by_key(stored.select(*values, *WRITE_COLUMNS), KEY, WRITE_COLUMNS).select(*[f.name for f in reader])
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:

@@ -9,30 +9,40 @@ row exactly once, whatever the stops and restarts.
 
 from __future__ import annotations
 
-import hashlib
+import json
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-def run_key(checkpoint: str) -> str:
-    """Stable name of a run: batches of one checkpoint share it across restarts."""
-    return hashlib.sha1(os.path.abspath(checkpoint).encode()).hexdigest()[:12]
+def run_key(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark stored in the checkpoint when its query first started.
+
+    Restarts keep it, wherever they run. A new checkpoint has a new one, even at the path of an old one.
+    """
+    return json.loads(spark.read.text(os.path.join(checkpoint, "metadata")).first().value)["id"]
 
 
-def batch_folder(table: str, checkpoint: str, batch_id: int) -> str:
-    return os.path.join(table, f"batch={run_key(checkpoint)}-{batch_id:09d}")
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    return f"{run_key(spark, checkpoint)}-{batch_id:09d}"
 
 
-def replace_batch(df: DataFrame, table: str, checkpoint: str, batch_id: int, partition_by: list[str] | None = None,
-                  fmt: str = "parquet") -> None:
+def replace_batch(
+    df: DataFrame,
+    table: str,
+    checkpoint: str,
+    batch_id: int,
+    partition_by: list[str] | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> None:
     """Write a micro-batch to its own folder, replacing an earlier attempt of it."""
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(batch_folder(table, checkpoint, batch_id))
+    writer.save(os.path.join(table, f"batch={batch_name(df.sparkSession, checkpoint, batch_id)}"))
 
 
 def run_to_end(

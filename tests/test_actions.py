@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from eventkeep.operators import actions as act
 from eventkeep.plans import jobs, sql
 
@@ -110,7 +110,7 @@ def test_compacted_layout_keeps_users_together_newest_first(spark, odd_dir, tmp_
     path = str(tmp_path / "compacted")
     act.compact_actions(log, path, buckets=16)
     buckets_of_user: dict[str, set] = {}
-    for f in glob.glob(os.path.join(path, "user_bucket=*", "*.parquet")):
+    for f in glob.glob(os.path.join(path, "buckets=16", "user_bucket=*", "*.parquet")):
         bucket = os.path.basename(os.path.dirname(f))
         rows = pq.read_table(f, columns=["user_id", "event_timestamp"]).to_pylist()
         for r in rows:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import avro_model
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from eventkeep.functions.schema import EVENT_FIELDS
 from eventkeep.operators import codec
 from eventkeep.plans import sql

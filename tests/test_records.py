@@ -8,7 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from eventkeep.operators import validate
 from eventkeep.plans import jobs, sql
 from eventkeep.sources import topic as topics
@@ -136,3 +136,22 @@ def test_topic_name_is_checked(spark, small_dir):
     for bad in ("", "  ", None):
         with pytest.raises(ValueError):
             topics.scan_topic(spark, small_dir, bad)
+
+
+def test_publishing_twice_continues_the_stored_topic(spark, odd_dir, tmp_path):
+    records = spark.read.parquet(os.path.join(odd_dir, "event_records.parquet"))
+    topic_dir = str(tmp_path / "topic")
+    settings = {"spark.sql.exchange.reuse": "false", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        first = topics.published(jobs.publish_events(records, spark.createDataFrame([], ENVELOPE_DDL)), topic_dir)
+        n = first.count()
+        stored = spark.createDataFrame(first.collect(), ENVELOPE_DDL)
+        second = topics.published(jobs.publish_events(records, stored), topic_dir).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(second) == n > 0
+    _assert_offsets_continue(spark.read.parquet(topic_dir).collect(), {})

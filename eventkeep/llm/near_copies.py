@@ -157,17 +157,32 @@ def components(links: DataFrame) -> DataFrame:
         small = small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(lower.select("a", F.col("m").alias("b")))
         small = stored(small.where("a > b").distinct())
         if not edges.exceptAll(small).union(small.exceptAll(edges)).limit(1).count():
-            return small.select(F.col("a").alias("doc_id"), F.col("b").alias("least")).union(small.select("b", "b").distinct())
+            least = small.select(F.col("b").alias("doc_id"), F.col("b").alias("least")).distinct()
+            return stored(small.select(F.col("a").alias("doc_id"), F.col("b").alias("least")).union(least))
         edges = small
 
 
+def unsettled_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) that share a bucket and aren't in one group yet.
+
+    In each bucket the texts outside its largest group meet all texts of other groups.
+    """
+    grouped = stored(members.join(groups, "doc_id", "left").select("bucket", "doc_id", F.coalesce("least", "doc_id").alias("group")))
+    parts = grouped.groupBy("bucket", "group").agg(F.count("*").alias("size"))
+    largest = parts.groupBy("bucket").agg(F.max(F.struct("size", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
+    open_ = stored(grouped.join(largest.where("groups > 1"), "bucket"))
+    outside = open_.where("group != largest").select("bucket", F.col("doc_id").alias("a"), F.col("group").alias("_group"))
+    pairs = outside.join(open_.select("bucket", "group", F.col("doc_id").alias("b")), "bucket").where("group != _group")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def copy_groups(docs: DataFrame) -> DataFrame:
     """doc_id and group_id, the smallest doc_id of its group, for every doc_id of ``docs`` (doc_id, text).
 
     Equal texts are represented by one of them. In each bucket of a band the
-    others are compared with the text that has most neighbours; those not
-    linked to it are compared with everything in the bucket, so a large group
-    of copies costs a comparison each and no link between texts is lost.
+    others are compared with the text that has most neighbours. Texts that share
+    a bucket but no group after that are compared with each other, so a large
+    group of copies costs a comparison each and no two groups with a link stay apart.
     Texts without words, null ones included, are one group.
     """
     known = stored(signed(docs))
@@ -182,14 +197,10 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     spokes = stored(centred.join(centres, "bucket").select("bucket", "doc_id", "centre"))
     sets = stored(shingle_sets(docs.join(central.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])))
     pairs = spokes.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
-    close = stored(linked(pairs, sets))
-    apart = spokes.where("doc_id != centre").join(
-        close.select(F.col("a").alias("doc_id"), F.col("b").alias("centre")), ["doc_id", "centre"], "left_anti"
-    )
-    others = apart.select("bucket", F.col("doc_id").alias("a")).join(members.select("bucket", F.col("doc_id").alias("b")), "bucket")
-    others = others.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = close.union(linked(others, sets))
-    groups = components(links.union(copies.select("doc_id", "original")))
+    links = stored(linked(pairs, sets).union(copies.select("doc_id", "original")))
+    groups = components(links)
+    links = groups.toDF("a", "b").union(linked(unsettled_pairs(members.select("bucket", "doc_id"), groups), sets))
+    groups = components(links)
     return known.select("doc_id").distinct().join(groups, "doc_id", "left").select("doc_id", F.coalesce("least", "doc_id").alias("group_id"))
 
 

@@ -39,7 +39,8 @@ def with_originals(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
     Among equal payloads of ``least_bytes`` or more, the largest page_id is the
     original, to which the others refer; elsewhere refers_to is null. A null
-    html is an empty payload, and repeated rows are archived as often.
+    html is an empty payload, and repeated rows are archived as often. Rows
+    without a page_id are archived in full.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     hashed = pages.select("page_id", "url", payload.alias("payload")).withColumns(
@@ -60,7 +61,7 @@ def record_chunks(records: DataFrame, date: str) -> DataFrame:
                 page, url, data, digest, total, refers = (batch.column(k)[i] for k in range(6))
                 page, total, refers = page.as_py(), total.as_py(), refers.as_py()
                 data = memoryview(data.as_buffer()) if refers is None else memoryview(b"")
-                name, count = f"<urn:page:{page}>", max(1, -(-len(data) // CHUNK))
+                name, count = f"<urn:page:{'' if page is None else page}>", max(1, -(-len(data) // CHUNK))
                 running = hashlib.sha1()
                 for chunk in range(count):
                     part = data[chunk * CHUNK : (chunk + 1) * CHUNK]
@@ -69,7 +70,7 @@ def record_chunks(records: DataFrame, date: str) -> DataFrame:
                     head = [
                         "WARC/1.1",
                         f"WARC-Type: {kind}",
-                        f"WARC-Record-ID: {name if not chunk else f'<urn:page:{page}:{chunk}>'}",
+                        f"WARC-Record-ID: {name if not chunk else f'{name[:-1]}:{chunk}>'}",
                         f"WARC-Date: {date}",
                         f"WARC-Target-URI: {re.sub(r'[\x00-\x20]+', '%20', url.as_py() or 'about:blank')}",
                         f"WARC-Payload-Digest: sha1:{base32(bytes.fromhex(digest.as_py()))}",
@@ -132,7 +133,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         names = [x.split()[0] for x in CHUNK_COLUMNS.split(", ")]
         types = [pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.binary(), pa.int64(), pa.string()]
         rows, held, running, size = [], 0, hashlib.sha1(), 0
-        page = lambda text: int(text.split(":")[2].rstrip(">"))
+        page = lambda text: int(number) if (number := text.split(":")[2].rstrip(">")) else None
         as_batch = lambda: pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names=names)
         for head, data in parsed(row.as_buffer().to_pybytes() + GAP for batch in batches for row in batch.column(0)):
             kind, total = head["WARC-Type"], int(head["Payload-Length"])

@@ -210,6 +210,10 @@ def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group: that with the smallest doc_id, once."""
+    """``docs`` with one document of each group: that with the smallest doc_id, once.
+
+    Rows without a doc_id are in no group; of those with equal texts one stays.
+    """
     extra = copy_groups(docs).where("doc_id != group_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    kept = docs.where("doc_id is not null").join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return kept.select(*docs.columns).union(docs.where("doc_id is null").dropDuplicates(["text"]))

@@ -206,20 +206,27 @@ def mix(docs: DataFrame, seed: int = 1) -> tuple[DataFrame, DataFrame, list[Sour
 
 
 def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
-    """The mix as documents: the columns of ``docs``, a row for each pass that takes words of it.
+    """The mix as documents: the columns of ``docs``, a row for each run of words that a pass takes.
 
-    A document taken whole keeps its text; of others the words taken in that
-    pass remain, in order. ``n_chars``, if there, is the new text's length.
+    A document taken whole keeps its text. Of others, each run of adjacent
+    blocks is a row of its own, cut from the text as it stands there, so that
+    no row joins words that were apart. ``n_chars``, if there, is the new
+    text's length.
     """
     spans, streams, _ = mix(docs, seed)
     taken = spans.groupBy("doc_id", "turn").agg(
-        F.sum("words").alias("_words"), F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_spans")
+        F.sum("words").alias("_words"), F.sort_array(F.collect_list(F.struct("first", (F.col("first") + F.col("words")).alias("end")))).alias("_spans")
     ).join(streams.select("doc_id", "size"), "doc_id")
-    taken = taken.select("doc_id", F.when(F.col("_words") < F.col("size"), F.col("_spans")).alias("_spans"))
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    kept = F.flatten(F.transform("_spans", lambda s: F.slice(F.col("_all"), (s["first"] + 1).cast("int"), s["words"].cast("int"))))
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(kept, " "))
-    out = docs.join(taken, "doc_id").withColumn("_all", F.when(F.col("_spans").isNotNull(), words)).withColumn("text", text)
+    # Where one span ends and the next begins, the run goes on.
+    firsts, ends = F.col("_spans.first"), F.col("_spans.end")
+    runs = F.arrays_zip(F.array_except(firsts, ends).alias("first"), F.array_except(ends, firsts).alias("end"))
+    taken = taken.select("doc_id", F.when(F.col("_words") < F.col("size"), runs).alias("_runs"))
+    # Each word with the white space before it.
+    words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    cut = lambda all_, run: F.array_join(F.slice(all_, (run["first"] + 1).cast("int"), (run["end"] - run["first"]).cast("int")), "")
+    texts = F.flatten(F.transform(F.array(words), lambda all_: F.transform("_runs", lambda run: F.regexp_replace(cut(all_, run), r"^[\x20\x09-\x0D]+", ""))))
+    kept = F.explode(F.when(F.col("_runs").isNull(), F.array("text")).otherwise(texts))
+    out = docs.join(taken, "doc_id").withColumn("_kept", kept).withColumn("text", F.col("_kept"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)

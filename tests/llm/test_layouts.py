@@ -73,6 +73,16 @@ def test_each_source_meets_its_target(spark):
     assert texts == taken
 
 
+def test_mixed_texts_are_unbroken_parts_of_their_documents(spark):
+    rows = [(i, " \n".join(f"w{i}_{j}" for j in range(1000)) + "\n", "ab"[i % 3 > 0]) for i in range(20)]
+    docs = spark.createDataFrame(rows, f"{DOCS}, source string")
+    mixed = [(r["doc_id"], r["text"]) for r in mixing.mixed_documents(docs).collect()]
+    assert all(text in rows[i][1] and text.strip() for i, text in mixed)
+    assert any(text != rows[i][1] for i, text in mixed)
+    taken = mixing.mix(docs)[0].agg(F.sum("words")).first()[0]
+    assert sum(len(text.split()) for _, text in mixed) == taken
+
+
 def test_archives_return_every_payload(spark):
     pages = [(1, "http://a/ b", "same"), (2, None, "same"), (3, "http://c", None), (4, "http://d", "\r\n\r\nWARC/1.1\r\n\r\n"), (5, "x", "é" * 1_300_000), (6, "x", "")]
     folder = new_folder(spark)

@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 from eventkeep.llm.common import partitions, stored
 
-#: A line, or a part of one that ends with a sentence after 200 characters or more.
-PASSAGE = r"[^\n]{200,}?[.!?]+\s|[^\n]+"
+#: A passage has 24 to 96 bytes, written as two hexadecimal digits each. It ends at the first place where the last digits
+#: of two bytes in a row fall into these sets, so that a change moves only the ends near it, in any script.
+PASSAGE = r"(?:..){24,96}?(?:(?<=[0369CF].[147AD])|$)|(?:..){1,96}"
 #: The low bits of a digest check the others, which tells a single digest from a mix.
 CHECK = (1 << 20) - 1
 PLACES = 3
+#: About how many digests of two texts share a pair of tables, and how often a pair is tried in one go.
+PART = 16
+TRIES = 3
 PEELS = 12
 #: Cells a side of the table that is shown as a text's fingerprint.
 SIDE = 4
@@ -38,8 +42,8 @@ def check_bits(digest: Column) -> Column:
 
 def passages(text: Column) -> Column:
     """The distinct digests of a text's passages; none for an empty text."""
-    hashed = F.transform(F.regexp_extract_all(text, F.lit(PASSAGE), F.lit(0)), lambda x: F.xxhash64(F.rtrim(x)))
-    return F.array_distinct(F.transform(hashed, lambda h: h.bitwiseAND(F.lit(~CHECK)).bitwiseOR(check_bits(h))))
+    parts = F.array_distinct(F.regexp_extract_all(F.hex(F.encode(text, "UTF-8")), F.lit(PASSAGE), F.lit(0)))
+    return F.array_distinct(F.transform(F.transform(parts, lambda x: F.xxhash64(x)), lambda h: h.bitwiseAND(F.lit(~CHECK)).bitwiseOR(check_bits(h))))
 
 
 def toggled(cells: Column, digests: Column, side: Column, salt: int) -> Column:
@@ -82,25 +86,40 @@ def peeled(cells: Column, side: Column, salt: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEELS)), start, peel, end)
 
 
+def parts(digests: Column, side: Column) -> Column:
+    """``digests`` dealt by their value into ``side`` times ``side`` lists."""
+    numbers = F.sequence(F.lit(0), side - 1)
+    dealt = lambda values, shift, n: F.filter(values, lambda d: F.pmod(F.shiftright(d, shift), side) == n)
+    return F.flatten(F.transform(numbers, lambda i: bound(dealt(digests, 20, i), lambda row: F.transform(numbers, lambda j: dealt(row, 40, j)))))
+
+
+def difference(left: Column, right: Column, salt: int, cells: int) -> Column:
+    """The digests that only one of two lists has, from the difference of their tables; null if some can't be told apart."""
+    side = F.ceil(F.sqrt(cells * (F.size(left) + F.size(right)) + 9)).cast("int")
+    return bound(side, lambda side: peeled(subtracted(sketch(left, side, salt), sketch(right, side, salt)), side, salt))
+
+
 def differing(pairs: DataFrame, left: str, right: str) -> DataFrame:
     """``pairs`` with ``differing``: the digests that only one of the two columns of digests has.
 
-    They are read from the difference of two lookup tables. The tables are
-    large enough for all digests of both to differ; pairs that still fail are
-    tried again with tables of twice the cells and other places.
+    Both are dealt into parts of about PART digests, each with lookup tables of
+    its own, as changing a large table takes longer. The tables are large enough
+    for all digests of both to differ; parts that still fail are tried again
+    with more cells and other places.
     """
-    done, salt, cells = None, 0, 2
+    done, salt = None, 0
     while True:
-        side = F.ceil(F.sqrt(cells * (F.size(left) + F.size(right)) + 9)).cast("int")
-        sized = pairs.withColumn("_side", side)
-        tables = subtracted(sketch(F.col(left), F.col("_side"), salt), sketch(F.col(right), F.col("_side"), salt))
-        tried = stored(sized.withColumn("differing", peeled(tables, F.col("_side"), salt)).drop("_side"))
-        found = tried.where("differing is not null")
+        tried = lambda a, b: F.coalesce(*(difference(a, b, salt + i, 2 << salt + i) for i in range(TRIES)))
+        side = F.ceil(F.sqrt((F.size(left) + F.size(right) + 1) / PART)).cast("int")
+        found = bound(side, lambda side: F.zip_with(parts(F.col(left), side), parts(F.col(right), side), tried))
+        # Flattening gives null if any part is null.
+        tables = stored(pairs.withColumn("differing", F.flatten(found)))
+        found = tables.where("differing is not null")
         done = found if done is None else done.unionByName(found)
-        pairs = tried.where("differing is null").drop("differing")
+        pairs = tables.where("differing is null").drop("differing")
         if pairs.isEmpty():
             return done
-        salt, cells = salt + 1, 2 * cells
+        salt += TRIES
 
 
 def likeness(left: str, right: str) -> Column:

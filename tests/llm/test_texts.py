@@ -129,15 +129,34 @@ def test_text_scores_learn_from_texts_that_are_not_held_out(spark):
     assert sum(r["score"] for r in unseen) > 1.3 * sum(r["base_score"] for r in unseen)
 
 
+def cut_passages(text: str) -> set[bytes]:
+    """The distinct passages of a text, cut byte by byte."""
+    data, found, start = text.encode(), set(), 0
+    for end in range(1, len(data) + 1):
+        marked = data[end - 2] % 16 in (0, 3, 6, 9, 12, 15) and data[end - 1] % 16 in (1, 4, 7, 10, 13)
+        if end == len(data) or end - start == 96 or end - start >= 24 and marked:
+            found.add(data[start:end])
+            start = end
+    return found
+
+
 def test_likeness_read_from_the_tables_is_that_of_the_passages(spark):
     line = lambda i: " ".join(words(i, 12))
-    texts = ["\n".join(line(i) for i in range(a, b)) for a, b in ((0, 90), (5, 95), (0, 1), (1, 2), (0, 200))] + ["", ""]
+    texts = ["\n".join(line(i) for i in range(a, b)) for a, b in ((0, 90), (5, 95), (0, 1), (1, 2), (0, 200))] + ["", "", "漢字" * 99 + line(3)]
     pairs = list(itertools.combinations(range(len(texts)), 2))
     rows = spark.createDataFrame([(i, j, texts[i], texts[j]) for i, j in pairs], "i int, j int, a string, b string")
     digests = rows.select("i", "j", fingerprints.passages(rows.a).alias("a"), fingerprints.passages(rows.b).alias("b"))
     near = fingerprints.differing(digests, "a", "b").select("i", "j", fingerprints.likeness("a", "b").alias("near"))
     for i, j, value in near.collect():
-        a, b = (set(re.findall(r".+", texts[k])) for k in (i, j))
+        a, b = cut_passages(texts[i]), cut_passages(texts[j])
         assert value == pytest.approx(len(a & b) / len(a | b) if a | b else 1)
         pairs.remove((i, j))
     assert not pairs
+
+
+def test_short_texts_and_long_lines_are_like_their_edited_texts(spark, tmp_path):
+    texts = [" ".join(words(i, n)) for i, n in enumerate((40, 60, 60, 2000, 2000))]
+    spark.createDataFrame(list(enumerate(texts)), DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = fingerprints.fingerprinted_documents(spark, str(tmp_path)).collect()
+    assert len(rows) == len(texts)
+    assert all(r["near_edited"] > 0.25 and r["near_next"] < 0.05 for r in rows)

@@ -99,33 +99,37 @@ def difference(left: Column, right: Column, salt: int, cells: int) -> Column:
     return bound(side, lambda side: peeled(subtracted(sketch(left, side, salt), sketch(right, side, salt)), side, salt))
 
 
-def differing(pairs: DataFrame, left: str, right: str) -> DataFrame:
-    """``pairs`` with ``differing``: the digests that only one of the two columns of digests has.
+def differing(left: str, right: str, salt: int) -> Column:
+    """The digests that only one of two columns of digests has; null if some can't be told apart.
 
     Both are dealt into parts of about PART digests, each with lookup tables of
     its own, as changing a large table takes longer. The tables are large enough
     for all digests of both to differ; parts that still fail are tried again
     with more cells and other places.
     """
+    tried = lambda a, b: F.coalesce(*(difference(a, b, salt + i, 2 << salt + i) for i in range(TRIES)))
+    side = F.ceil(F.sqrt((F.size(left) + F.size(right) + 1) / PART)).cast("int")
+    # Flattening gives null if any part is null.
+    return F.flatten(bound(side, lambda side: F.zip_with(parts(F.col(left), side), parts(F.col(right), side), tried)))
+
+
+def likeness(pairs: DataFrame, keys: list[str], left: str, right: str) -> DataFrame:
+    """``keys`` and ``near``: the share of passages that two texts have in common; 1 for two texts without any.
+
+    It follows from how many digests differ. Pairs whose tables don't tell are
+    tried again with larger ones.
+    """
+    total = F.size(left) + F.size(right)
     done, salt = None, 0
     while True:
-        tried = lambda a, b: F.coalesce(*(difference(a, b, salt + i, 2 << salt + i) for i in range(TRIES)))
-        side = F.ceil(F.sqrt((F.size(left) + F.size(right) + 1) / PART)).cast("int")
-        found = bound(side, lambda side: F.zip_with(parts(F.col(left), side), parts(F.col(right), side), tried))
-        # Flattening gives null if any part is null.
-        tables = stored(pairs.withColumn("differing", F.flatten(found)))
-        found = tables.where("differing is not null")
+        near = bound(F.array_size(differing(left, right, salt)), lambda n: F.when(total == 0, 1.0).otherwise((total - n) / (total + n)))
+        tried = stored(pairs.select(*keys, near.alias("near")))
+        found = tried.where("near is not null")
         done = found if done is None else done.unionByName(found)
-        pairs = tables.where("differing is null").drop("differing")
-        if pairs.isEmpty():
+        failed = tried.where("near is null").select(*keys)
+        if failed.isEmpty():
             return done
-        salt += TRIES
-
-
-def likeness(left: str, right: str) -> Column:
-    """The share of passages that two texts have in common, from how many differ; 1 for two texts without any."""
-    total = F.size(left) + F.size(right)
-    return F.when(total == 0, 1.0).otherwise((total - F.size("differing")) / (total + F.size("differing")))
+        pairs, salt = pairs.join(failed, keys, "left_semi"), salt + TRIES
 
 
 def shown(digests: str) -> Column:
@@ -172,7 +176,7 @@ def fingerprinted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     texts = stored(with_edits(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")))
     kinds = F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), F.col(k).alias("other")) for k in ("edited", "next"))))
     pairs = texts.select("doc_id", "own", kinds.alias("pair")).select("doc_id", "own", "pair.*")
-    near = differing(pairs, "own", "other").select("doc_id", "kind", likeness("own", "other").alias("near"))
+    near = likeness(pairs, ["doc_id", "kind"], "own", "other")
     of = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("near"))).alias(f"near_{kind}")
     return texts.join(near.groupBy("doc_id").agg(of("edited"), of("next")), "doc_id").select(
         "doc_id", "n_chars", "edited_sha256", shown("own").alias("fingerprint"), shown("edited").alias("edited_fingerprint"), "near_edited", "near_next"

@@ -146,7 +146,7 @@ def test_likeness_read_from_the_tables_is_that_of_the_passages(spark):
     pairs = list(itertools.combinations(range(len(texts)), 2))
     rows = spark.createDataFrame([(i, j, texts[i], texts[j]) for i, j in pairs], "i int, j int, a string, b string")
     digests = rows.select("i", "j", fingerprints.passages(rows.a).alias("a"), fingerprints.passages(rows.b).alias("b"))
-    near = fingerprints.differing(digests, "a", "b").select("i", "j", fingerprints.likeness("a", "b").alias("near"))
+    near = fingerprints.likeness(digests, ["i", "j"], "a", "b")
     for i, j, value in near.collect():
         a, b = cut_passages(texts[i]), cut_passages(texts[j])
         assert value == pytest.approx(len(a & b) / len(a | b) if a | b else 1)

@@ -5,7 +5,21 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from eventkeep.llm import archives, byte_model, fingerprints, mixing, near_copies, packing, token_files, top_vectors, toxicity, url_trust
+from eventkeep.llm import (
+    archives,
+    byte_model,
+    fingerprints,
+    mixing,
+    near_copies,
+    packing,
+    periodic_runs,
+    shingle_links,
+    token_files,
+    top_vectors,
+    toxicity,
+    url_trust,
+    whitening,
+)
 
 ODD = {
     "documents": (
@@ -23,6 +37,12 @@ ODD = {
         [(0, [1.0, 2.0], 1, "v"), (0, [1.0, 2.0], 1, "v"), (20, [float("nan"), 1.0], 1, "v"), (40, None, None, None), (3, [None, 1.0], 1, "v"), (5, [0.5, -1.0], 1, "v"), (None, [1.0, 1.0], 1, "v")],
     ),
 }
+
+
+def document_runs(spark, folder):
+    return periodic_runs.run_digests(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
 #: Each query and how many rows it gives for the odd tables.
 QUERIES = {
     toxicity.toxicity_scores: 7,
@@ -35,6 +55,9 @@ QUERIES = {
     url_trust.judged_pages: 5,
     token_files.token_file_entries: 4,
     near_copies.near_copy_groups: 5,
+    document_runs: 7,
+    shingle_links.linked_documents: 7,
+    whitening.whitened_embeddings: 8,
     corpus_pipeline.run: None,
 }
 
@@ -48,12 +71,12 @@ def folders(spark, tmp_path_factory):
     return root
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda q: f"{q.__module__.split('.')[-1]}")
+@pytest.mark.parametrize("query", QUERIES, ids=lambda q: f"{q.__module__.split('.')[-1]}.{q.__name__}")
 def test_odd_rows_have_results(spark, folders, query):
     rows = query(spark, f"{folders}/odd").collect()
     assert len(rows) == QUERIES[query] or QUERIES[query] is None and rows
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda q: f"{q.__module__.split('.')[-1]}")
+@pytest.mark.parametrize("query", QUERIES, ids=lambda q: f"{q.__module__.split('.')[-1]}.{q.__name__}")
 def test_empty_tables_give_empty_results(spark, folders, query):
     assert query(spark, f"{folders}/empty").collect() == []

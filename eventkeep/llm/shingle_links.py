@@ -161,8 +161,16 @@ def may_link(n: Column, place: Column, m: Column, other: Column) -> Column:
     return (100 + PERCENT) * common >= least
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets have enough in common."""
+def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b: ids of ``docs``) whose sets have enough in common, each once.
+
+    Sets are made only of texts that some pair names. The pairs are stored
+    first: Spark then knows their size, and moves the texts only if there are
+    too many pairs to send to all executors.
+    """
+    pairs = stored(pairs.distinct())
+    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = stored(shingle_sets(docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("bag").alias("_a")), "a")
     both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("bag").alias("_b")), "b")
     common = F.size(F.array_intersect("_a", "_b"))
@@ -183,24 +191,27 @@ def link_groups(docs: DataFrame) -> DataFrame:
     known = stored(keyed(docs, shingle_counts(docs)))
     filled = known.where("n_shingles > 0 and doc_id is not null")
     copies = stored(originals(filled.select("doc_id", "digest"), "digest", "doc_id"))
-    distinct = filled.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    rows = stored(distinct.select("doc_id", F.col("n_shingles").alias("n"), F.inline("keys")))
-    shared = rows.groupBy("key").agg(F.count("*").alias("texts"), F.min(F.struct("place", "n", "doc_id")).alias("centre")).where("texts > 1")
-    members = stored(rows.join(shared.drop("texts"), "key"))
-    sets = stored(shingle_sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])))
-    n, place = F.col("n"), F.col("place")
-    spokes = members.where((F.col("doc_id") != F.col("centre.doc_id")) & may_link(n, place, F.col("centre.n"), F.col("centre.place")))
-    spokes = spokes.select(F.greatest("doc_id", "centre.doc_id").alias("a"), F.least("doc_id", "centre.doc_id").alias("b")).distinct()
-    groups = components(stored(linked(spokes, sets).union(copies.select("doc_id", "original"))))
-    members = stored(members.select("key", "doc_id", "n", "place", F.col("centre.doc_id").alias("centre")).join(groups, "doc_id", "left").withColumn("group", F.coalesce("least", "doc_id")))
+    distinct = filled.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "digest"])
+    rows = distinct.select("doc_id", F.col("n_shingles").cast("int").alias("n"), F.inline("keys"))
+    shared = rows.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1").select("key")
+    members = stored(rows.join(shared, "key"))
+    centres = members.groupBy("key").agg(F.min(F.struct("place", "n", "doc_id")).alias("centre"))
+    members = stored(members.join(centres, "key"))
+    n, place, centre = F.col("n"), F.col("place"), F.col("centre.doc_id")
+    spokes = members.where((F.col("doc_id") != centre) & may_link(n, place, F.col("centre.n"), F.col("centre.place")))
+    links = linked(docs, spokes.select(F.greatest("doc_id", centre).alias("a"), F.least("doc_id", centre).alias("b")))
+    groups = components(stored(links.union(copies.select("doc_id", "original"))))
     # the centre is done; the others meet if a link could still join two groups
-    rest = members.where("doc_id != centre")
-    mixed_keys = rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
-    rest = stored(rest.join(mixed_keys, "key").select("key", "doc_id", "n", "place", "group"))
+    rest = members.where(F.col("doc_id") != centre).select("key", "doc_id", "n", "place")
+    rest = stored(rest.join(groups, "doc_id", "left").select("key", "doc_id", "n", "place", F.coalesce("least", "doc_id").alias("group")))
+    open_ = rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
+    rest = stored(rest.join(open_, "key"))
     other = rest.select("key", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "n", "place", "group")])
     meet = (F.col("doc_id") > F.col("_doc_id")) & (F.col("group") != F.col("_group")) & may_link(n, place, F.col("_n"), F.col("_place"))
-    pairs = rest.join(other, (rest["key"] == other["key"]) & meet).select(F.col("doc_id").alias("a"), F.col("_doc_id").alias("b")).distinct()
-    groups = components(groups.toDF("a", "b").union(linked(pairs, sets)))
+    pairs = rest.join(other, (rest["key"] == other["key"]) & meet).select(F.col("doc_id").alias("a"), F.col("_doc_id").alias("b"))
+    more = stored(linked(docs, pairs))
+    if not more.isEmpty():
+        groups = components(groups.toDF("a", "b").union(more))
     return known.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 

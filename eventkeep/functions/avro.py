@@ -9,9 +9,11 @@ bytes.
 Everything here builds plain Catalyst expressions (``substring``, ``ascii``,
 bit shifts, ``concat``), so encoding and decoding run inside whole-stage
 codegen on the executors, need no ``spark-avro`` package and no Python worker.
-Decoding is a chain of projections, one varint at a time, because each field's
+Decoding is a chain of projections, a few for each field, because a field's
 position depends on the length of the one before it; a generator barrier at the
-end stops later filters from being pushed back into the chain.
+end stops later filters from being pushed back into the chain. The projections
+are written as SQL text, which is parsed at once, and writer schemas of the same
+layout share them, so neither fields nor schema ids make planning slow.
 """
 
 from __future__ import annotations
@@ -86,165 +88,115 @@ def encode_record(fields: list[Field], schema_id: int, columns: dict[str, Column
 
 @dataclass(frozen=True)
 class WriterLayout:
-    """Field kinds of one writer schema, in wire order."""
+    """The fields of one writer schema, in wire order."""
 
     schema_id: int
     fields: tuple[Field, ...]
 
 
-def _byte_at(text: Column, n: Column, pos: Column) -> Column:
-    """Unsigned byte at 1-based ``pos`` of the latin-1 view ``text``; null past the end."""
-    return F.when(pos <= n, F.ascii(F.substring(text, pos, 1)))
+# In the latin-1 view of a value, each byte is a character; these continue a varint.
+CONTINUED = "".join(map(chr, range(0x80, 0x100)))
 
 
-def _kind_at(layouts: list[WriterLayout], sid: Column, step: int) -> Column:
-    """Per-row kind code of wire field ``step``: 0 none, 1 int, 2 long, 3 string."""
-    code = {"int": 1, "long": 2, "string": 3}
-    expr = F.lit(0)
-    for lay in layouts:
-        if step < len(lay.fields):
-            expr = F.when(sid == lay.schema_id, F.lit(code[lay.fields[step].kind])).otherwise(expr)
-    return expr
+def _among(column: str, wanted: list[int], total: int) -> str:
+    """SQL for ``column`` being one of ``wanted``, out of the numbers below ``total``."""
+    if len(wanted) == total:
+        return "true"
+    return f"{column} IN ({', '.join(map(str, wanted))})" if wanted else "false"
+
+
+def _select(query: str, *columns: str) -> str:
+    """SQL for a further projection over ``query``."""
+    return f"SELECT {', '.join(columns)} FROM ({query})"
+
+
+def _header(ids: list[list[int]], keep: list[str], value_col: str) -> str:
+    """``keep`` and the state of decoding: value _v, latin-1 text _t, length _n, id _sid, layout _lay, reason _r, position _p."""
+    byte = "cast(ascii(substring(_t, {}, 1)) AS bigint)"
+    sid = " + ".join(f"{byte.format(i + 2)} * {1 << 8 * (3 - i)}" for i in range(4))
+    layout = "".join(f" WHEN _sid IN ({', '.join(map(str, group))}) THEN {i}" for i, group in enumerate(ids))
+    start = f"SELECT {', '.join(keep)}, `{value_col}` AS _v FROM {{messages}}"
+    start = _select(start, *keep, "_v", "decode(_v, 'ISO-8859-1') AS _t", "octet_length(_v) AS _n")
+    start = _select(start, *keep, "_v", "_t", "_n", f"CASE WHEN _n >= {HEADER_BYTES} THEN {sid} END AS _sid")
+    start = _select(start, *keep, "_v", "_t", "_n", "_sid", f"CASE{layout} END AS _lay" if ids else "cast(NULL AS int) AS _lay")
+    return _select(
+        start,
+        *keep, "_v", "_t", "_n", "_sid", "_lay",
+        f"CASE WHEN _v IS NULL THEN '{NULL_PAYLOAD}' WHEN _n < {HEADER_BYTES} THEN '{SHORT_HEADER}' "
+        f"WHEN ascii(substring(_t, 1, 1)) != {MAGIC} THEN '{BAD_MAGIC}' WHEN _lay IS NULL THEN '{UNKNOWN_SCHEMA}' END AS _r",
+        f"cast({HEADER_BYTES + 1} AS bigint) AS _p",
+    )
 
 
-def decode_values(
+def decode_records(
     df: DataFrame,
     layouts: list[WriterLayout],
+    reader: list[Field],
     keep: list[str],
     value_col: str = "value",
 ) -> DataFrame:
-    """Decode ``value`` of every row against the writer layout named by its header.
+    """Decode ``value`` of every row by the writer layout that its header names, in the reader's shape.
 
-    Returns ``keep`` columns plus ``_sid`` (header schema id, null if no header),
-    ``_reject`` (reason or null) and, for each wire position ``i``, ``_num{i}``
-    (long) and ``_str{i}`` (string). A row whose id has no layout gets
-    ``unknown_schema``; later positions of shorter layouts stay null.
+    Returns the ``keep`` columns, the reader's fields, ``schema_id`` (the
+    header's, null if there is none) and ``reject_reason`` (null if the value is
+    one whole record). Numbers widen to the reader's type, fields the writer
+    lacks take the reader's default, others are dropped. Rejected rows have null
+    fields. Without ``reader`` fields only the reasons are worked out.
     """
-    known = [lay.schema_id for lay in layouts]
-    steps = max((len(lay.fields) for lay in layouts), default=0)
-    v = F.col(value_col)
-
-    cur = df.select(
-        *[F.col(c) for c in keep],
-        v.alias("_v"),
-        F.decode(v, "ISO-8859-1").alias("_t"),
-        F.octet_length(v).alias("_n"),
-    )
-    t, n = F.col("_t"), F.col("_n")
-    hdr = [_byte_at(t, n, F.lit(i + 1)) for i in range(HEADER_BYTES)]
-    sid = (
-        F.shiftleft(hdr[1].cast("long"), 24)
-        .bitwiseOR(F.shiftleft(hdr[2].cast("long"), 16))
-        .bitwiseOR(F.shiftleft(hdr[3].cast("long"), 8))
-        .bitwiseOR(hdr[4].cast("long"))
-    )
-    cur = cur.select(
-        *keep,
-        "_v",
-        "_t",
-        "_n",
-        F.when(n >= HEADER_BYTES, sid).alias("_sid"),
-        F.when(F.col("_v").isNull(), F.lit(NULL_PAYLOAD))
-        .when(n < HEADER_BYTES, F.lit(SHORT_HEADER))
-        .when(hdr[0] != MAGIC, F.lit(BAD_MAGIC))
-        .when(~sid.isin(known) if known else F.lit(True), F.lit(UNKNOWN_SCHEMA))
-        .alias("_reject"),
-        F.lit(HEADER_BYTES + 1).cast("long").alias("_p"),
-    )
-    outs: list[str] = []
-    for i in range(steps):
-        kind = _kind_at(layouts, F.col("_sid"), i)
-        p = F.col("_p")
-        # the ten candidate bytes of the varint at p
-        cur = cur.select(
-            *keep, *outs, "_v", "_t", "_n", "_sid", "_reject", "_p",
-            kind.alias("_k"),
-            *[_byte_at(t, n, p + j).alias(f"_b{j}") for j in range(MAX_VARINT_BYTES)],
-        )
-        b = [F.col(f"_b{j}") for j in range(MAX_VARINT_BYTES)]
-        length = F.when(b[0] < 128, F.lit(1))
-        for j in range(1, MAX_VARINT_BYTES):
-            length = length.when(b[j] < 128, F.lit(j + 1))
-        z = F.lit(0).cast("long")
-        for j in range(MAX_VARINT_BYTES):
-            z = z.bitwiseOR(
-                F.when(F.col("_len") > j, F.shiftleft(b[j].bitwiseAND(F.lit(127)).cast("long"), 7 * j))
-                .otherwise(F.lit(0).cast("long"))
-            )
-        cur = cur.select(
-            *keep, *outs, "_v", "_t", "_n", "_sid", "_reject", "_p", "_k",
-            *[f"_b{j}" for j in range(MAX_VARINT_BYTES)], length.alias("_len"),
+    groups: dict[tuple[tuple[str, str], ...], list[int]] = {}
+    for lay in layouts:
+        groups.setdefault(tuple((f.name, f.kind) for f in lay.fields), []).append(lay.schema_id)
+    kinds = [[kind for _, kind in shape] for shape in groups]
+    names = [[name for name, _ in shape] for shape in groups]
+    keep = [f"`{c}`" for c in keep]
+    cur = _header(list(groups.values()), keep, value_col)
+    state, outs = ["_v", "_t", "_n", "_sid", "_lay"], []
+    for i in range(max(map(len, kinds), default=0)):
+        of = lambda *wanted: [g for g, k in enumerate(kinds) if i < len(k) and k[i] in wanted]
+        total = len(of("int", "long", "string"))
+        text, narrow = _among("_lay", of("string"), total), _among("_lay", of("int"), total)
+        active = f"_r IS NULL AND {_among('_lay', of('int', 'long', 'string'), len(kinds))}"
+        # up to ten bytes from here, of which those that continue the varint are cut off in front
+        cur = _select(cur, *keep, *outs, *state, "_r", "_p", f"substring(_t, cast(_p AS int), {MAX_VARINT_BYTES}) AS _s")
+        left = f"length(trim(LEADING '{CONTINUED}' FROM _s))"
+        cur = _select(cur, *keep, *outs, *state, "_r", "_p", "_s", f"{left} AS _left")
+        cur = _select(
+            cur, *keep, *outs, *state, "_r", "_p", "CASE WHEN _left > 0 THEN substring(_s, 1, length(_s) - _left + 1) END AS _s"
         )
-        cur = cur.select(
-            *keep, *outs, "_v", "_t", "_n", "_sid", "_reject", "_p", "_k", "_len",
-            z.alias("_z"),
+        bits = " | ".join(
+            f"shiftleft(cast(ascii(substring(_s, {j + 1}, 1)) & 127 AS bigint), {7 * j})" for j in range(MAX_VARINT_BYTES)
         )
-        zz = F.col("_z")
-        val = F.shiftrightunsigned(zz, 1).bitwiseXOR(-(zz.bitwiseAND(F.lit(1))))
-        cur = cur.select(
-            *keep, *outs, "_v", "_t", "_n", "_sid", "_reject", "_p", "_k", "_len",
-            val.alias("_val"),
+        cur = _select(cur, *keep, *outs, *state, "_r", "_p", "_p + length(_s) AS _q", f"{bits} AS _z")
+        cur = _select(cur, *keep, *outs, *state, "_r", "_p", "_q", "shiftrightunsigned(_z, 1) ^ -(_z & 1L) AS _x")
+        # compare with the bytes left, never add _x: it may be any 64-bit number
+        cur = _select(
+            cur, *keep, *outs, *state, "_r", "_p", "_q", "_x",
+            f"CASE WHEN {text} AND _x >= 0 AND _x <= _n - _q + 1 THEN "
+            "cast(substring(_v, cast(_q AS int), cast(_x AS int)) AS string) END AS _w",
         )
-        k, ln, vl = F.col("_k"), F.col("_len"), F.col("_val")
-        active = F.col("_reject").isNull() & (k > 0)
-        start = p + ln
-        # compare against the bytes left, never add vl: it may be any 64-bit value
-        str_ok = (vl >= 0) & (vl <= n - start + 1)
-        safe_len = F.when(str_ok, vl).otherwise(F.lit(0))
-        raw = F.substring(F.col("_v"), start.cast("int"), safe_len.cast("int"))
-        text = raw.cast("string")
         bad = (
-            ln.isNull()
-            | ((k == 1) & ((vl < INT_MIN) | (vl > INT_MAX)))
-            | ((k == 3) & (~str_ok | ~F.is_valid_utf8(text)))
+            f"_q IS NULL OR ({narrow} AND NOT _x BETWEEN {INT_MIN} AND {INT_MAX}) "
+            f"OR ({text} AND (_w IS NULL OR NOT is_valid_utf8(_w)))"
         )
-        num_out = F.when(active & (k < 3), vl)
-        str_out = F.when(active & (k == 3), text)
-        next_p = F.when(k == 3, start + safe_len).when(k > 0, start).otherwise(p)
-        cur = cur.select(
-            *keep, *outs, "_v", "_t", "_n", "_sid",
-            F.when(active & bad, F.lit(BAD_BODY)).otherwise(F.col("_reject")).alias("_reject"),
-            F.when(active & ~bad, next_p).otherwise(p).alias("_p"),
-            F.when(~bad, num_out).alias(f"_num{i}"),
-            F.when(~bad, str_out).alias(f"_str{i}"),
+        wanted = {f.name for f in reader} & {n[i] for n in names if i < len(n)}
+        new = [f"_x AS _num{i}"] * bool(wanted and of("int", "long")) + [f"_w AS _str{i}"] * bool(wanted and of("string"))
+        cur = _select(
+            cur, *keep, *outs, *state, f"CASE WHEN {active} AND ({bad}) THEN '{BAD_BODY}' ELSE _r END AS _r",
+            f"CASE WHEN {active} THEN _q + coalesce(octet_length(_w), 0) ELSE _p END AS _p", *new,
         )
-        outs += [f"_num{i}", f"_str{i}"]
-    trailing = F.col("_reject").isNull() & (F.col("_p") != F.col("_n") + 1)
-    cur = cur.select(
-        *keep, *outs, "_sid",
-        F.when(trailing, F.lit(BAD_BODY)).otherwise(F.col("_reject")).alias("_reject"),
-    )
+        outs += [n.split()[-1] for n in new]
+    cur = _select(cur, *keep, *outs, "_sid", "_lay", f"CASE WHEN _r IS NULL AND _p != _n + 1 THEN '{BAD_BODY}' ELSE _r END AS _r")
+    # all at once: each further DataFrame would analyse the whole chain again
+    decoded = df.sparkSession.sql(cur, messages=df)
+    fields = []
+    for f in reader:
+        default = F.lit(f.default).cast(f.spark_type)
+        value = F.lit(None).cast(f.spark_type)
+        for g, shape in enumerate(names):
+            found = F.col(f"_{'str' if f.kind == 'string' else 'num'}{shape.index(f.name)}") if f.name in shape else default
+            value = F.when(F.col("_lay") == g, found.try_cast(f.spark_type)).otherwise(value)
+        fields.append(F.when(F.col("_r").isNull(), value).alias(f.name))
+    decoded = decoded.select(*keep, *fields, F.col("_sid").cast("bigint").alias("schema_id"), F.col("_r").alias("reject_reason"))
     # Generator barrier: keeps filters on the decoded columns from being
     # rewritten into (and multiplying) the decode chain above.
-    cols = [*keep, *outs, "_sid", "_reject"]
-    return cur.select(F.inline(F.array(F.struct(*cols))))
-
-
-def resolve_to(
-    decoded: DataFrame,
-    layouts: list[WriterLayout],
-    reader: list[Field],
-    keep: list[str],
-) -> DataFrame:
-    """Project decoded wire positions onto the reader's fields by name.
-
-    Numbers widen to the reader's type, fields the writer lacks take the
-    reader's default, writer-only fields are dropped. Rejected rows get nulls.
-    """
-    ok = F.col("_reject").isNull()
-    sid = F.col("_sid")
-    out = []
-    for rf in reader:
-        spark_type = "string" if rf.kind == "string" else ("int" if rf.kind == "int" else "bigint")
-        expr = F.lit(None).cast(spark_type)
-        for lay in layouts:
-            names = [f.name for f in lay.fields]
-            if rf.name in names:
-                i = names.index(rf.name)
-                src = F.col(f"_str{i}") if rf.kind == "string" else F.col(f"_num{i}")
-                val = src.cast(spark_type)
-            else:
-                val = F.lit(rf.default).cast(spark_type)
-            expr = F.when(sid == lay.schema_id, val).otherwise(expr)
-        out.append(F.when(ok, expr).alias(rf.name))
-    return decoded.select(*keep, *out, F.col("_sid").cast("int").alias("schema_id"), F.col("_reject").alias("reject_reason"))
+    return decoded.select(F.inline(F.array(F.struct(*[f"`{c}`" for c in decoded.columns]))))

@@ -24,15 +24,15 @@ class Field:
 def parse_record_schema(schema_json: str) -> list[Field]:
     """Fields of a flat Avro record schema; only int, long and string are supported.
 
-    Other types need a full Avro codec, so they fail here, before any job starts.
+    Anything else needs a full Avro codec, so it fails here, before any job starts.
     """
     doc = json.loads(schema_json)
-    if doc.get("type") != "record":
+    if not isinstance(doc, dict) or doc.get("type") != "record":
         raise ValueError("writer and reader schemas must be Avro records")
     fields = []
     for f in doc["fields"]:
         kind = f["type"]
-        if kind not in SPARK_TYPES:
+        if not isinstance(kind, str) or kind not in SPARK_TYPES:
             raise ValueError(f"field {f['name']!r}: Avro type {kind!r} is not supported")
         fields.append(Field(f["name"], kind, f.get("default"), "default" in f))
     return fields

@@ -15,9 +15,8 @@ from pyspark.sql.window import Window
 from eventkeep.functions.avro import (
     UNKNOWN_SCHEMA,
     WriterLayout,
-    decode_values,
+    decode_records,
     encode_record,
-    resolve_to,
 )
 from eventkeep.functions.schema import EVENT_COLUMNS, EVENT_FIELDS, Field, parse_record_schema
 from eventkeep.sources.tables import MESSAGE_KEY, distinct_messages
@@ -56,12 +55,20 @@ def latest_reader_schema(schemas: DataFrame) -> DataFrame:
 
 
 def writer_layouts(schemas: DataFrame) -> list[WriterLayout]:
-    """Every schema id in the catalogue with its parsed field list."""
+    """The schema ids in the catalogue with their fields.
+
+    A catalogue serves many topics. Schemas that are no flat records of the
+    supported types belong to others, so they are left out, and messages that
+    name them count as of an unknown schema.
+    """
     rows = schemas.select("schema_id", "schema_json").dropDuplicates(["schema_id"]).collect()
-    return [
-        WriterLayout(int(r.schema_id), tuple(parse_record_schema(r.schema_json)))
-        for r in sorted(rows, key=lambda r: r.schema_id)
-    ]
+    layouts = []
+    for r in sorted(rows, key=lambda r: r.schema_id):
+        try:
+            layouts.append(WriterLayout(int(r.schema_id), tuple(parse_record_schema(r.schema_json))))
+        except ValueError:
+            continue
+    return layouts
 
 
 def reader_fields(schemas: DataFrame, subject: str) -> list[Field]:
@@ -109,8 +116,7 @@ def decode_events(
     if not layouts:
         raise ValueError(f"schema id {schema_id} is not in the catalogue")
     fields = list(layouts[0].fields)
-    decoded = decode_values(distinct_messages(messages) if dedupe else messages, layouts, keep)
-    return resolve_to(decoded, layouts, fields, keep).drop("schema_id")
+    return decode_records(distinct_messages(messages) if dedupe else messages, layouts, fields, keep).drop("schema_id")
 
 
 def decode_to_latest(
@@ -129,9 +135,7 @@ def decode_to_latest(
     keep = keep or MESSAGE_KEY
     reader = reader_fields(schemas, subject)
     layouts = compatible_layouts(writer_layouts(schemas), reader)
-    src = distinct_messages(messages) if dedupe else messages
-    decoded = decode_values(src, layouts, keep)
-    return resolve_to(decoded, layouts, reader, keep)
+    return decode_records(distinct_messages(messages) if dedupe else messages, layouts, reader, keep)
 
 
 def attach_writer_schema(messages: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -167,9 +171,10 @@ def decode_reject_summary(messages: DataFrame, schemas: DataFrame, subject: str
 
     Only the rejects are shuffled, to count archived copies once.
     """
-    decoded = decode_to_latest(messages, schemas, subject, dedupe=False)
+    layouts = compatible_layouts(writer_layouts(schemas), reader_fields(schemas, subject))
+    reasons = decode_records(messages, layouts, [], MESSAGE_KEY)
     return (
-        distinct_messages(decoded.where(F.col("reject_reason").isNotNull()).select(*MESSAGE_KEY, "reject_reason"))
+        distinct_messages(reasons.where(F.col("reject_reason").isNotNull()).select(*MESSAGE_KEY, "reject_reason"))
         .groupBy("reject_reason")
         .agg(F.count(F.lit(1)).alias("messages"))
     )

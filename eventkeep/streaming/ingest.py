@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventkeep.functions.avro import decode_values, resolve_to
+from eventkeep.functions.avro import decode_records
 from eventkeep.operators.actions import (
     BUCKET_COLUMNS,
     DEFAULT_BUCKETS,
@@ -72,8 +72,7 @@ class Ingest:
         self.sink_options = sink_options or {}
 
     def decode(self, envelopes: DataFrame) -> DataFrame:
-        decoded = decode_values(envelopes, self.layouts, ENVELOPE_COLUMNS)
-        out = resolve_to(decoded, self.layouts, self.reader, ENVELOPE_COLUMNS)
+        out = decode_records(envelopes, self.layouts, self.reader, ENVELOPE_COLUMNS)
         empty = out.reject_reason.isNull() & (F.col("user_id") == F.lit(""))
         return out.withColumn(
             "reject_reason", F.when(empty, F.lit(EMPTY_USER_ID)).otherwise(F.col("reject_reason"))

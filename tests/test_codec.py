@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import collections
 import json
 import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -162,7 +164,40 @@ def test_reject_summary_counts_distinct_messages(spark, odd_dir):
     messages = spark.read.parquet(os.path.join(odd_dir, "messages.parquet"))
     schemas = spark.read.parquet(os.path.join(odd_dir, "schemas.parquet"))
     summary = {r.reject_reason: r.messages for r in codec.decode_reject_summary(messages, schemas).collect()}
-    decoded = codec.decode_to_latest(messages, schemas)
-    per_reason = decoded.where("reject_reason IS NOT NULL").groupBy("reject_reason").count().collect()
-    assert summary == {r.reject_reason: r["count"] for r in per_reason}
-    assert set(summary) <= {"null_payload", "short_header", "bad_magic", "unknown_schema", "bad_body"}
+    layouts = catalogue_layouts(odd_dir)
+    archived = pq.read_table(os.path.join(odd_dir, "messages.parquet")).to_pylist()
+    reasons = {(m["topic"], m["partition"], m["offset"]): avro_model.decode(m["value"], layouts)[1] for m in archived}
+    want = collections.Counter(r for r in reasons.values() if r)
+    assert want and summary == want
+
+
+def with_schemas(schemas, *added: tuple[int, str]):
+    rows = [("other-topic", i, schema_id, text) for i, (schema_id, text) in enumerate(added)]
+    return schemas.unionByName(schemas.sparkSession.createDataFrame(rows, schemas.schema))
+
+
+def test_foreign_schemas_leave_decoding_as_it_is(spark, small_dir):
+    messages = spark.read.parquet(os.path.join(small_dir, "messages.parquet"))
+    schemas = spark.read.parquet(os.path.join(small_dir, "schemas.parquet"))
+    record = '{"type": "record", "name": "r", "fields": [{"name": "event_id", "type": %s}]}'
+    # made up for the test: schemas of other topics that this codec can't read
+    foreign = [(1000, record % '"double"'), (1001, record % '["null", "string"]'), (1002, '"string"')]
+    alone = codec.decode_to_latest(messages, schemas)
+    beside = codec.decode_to_latest(messages, with_schemas(schemas, *foreign))
+    assert alone.exceptAll(beside).isEmpty() and beside.exceptAll(alone).isEmpty()
+
+
+def test_many_schema_ids_plan_quickly(spark, small_dir):
+    messages = spark.read.parquet(os.path.join(small_dir, "messages.parquet"))
+    schemas = spark.read.parquet(os.path.join(small_dir, "schemas.parquet"))
+    event = schemas.where("schema_id = 1").first().schema_json
+    many = with_schemas(schemas, *[(2000 + i, event) for i in range(300)])
+
+    def seconds(catalogue) -> float:
+        begun = time.monotonic()
+        codec.decode_to_latest(messages, catalogue)._jdf.queryExecution().executedPlan()
+        return time.monotonic() - begun
+
+    catalogues = [spark.createDataFrame(s.collect(), schemas.schema) for s in (schemas, many)]
+    few, more = [min(seconds(c) for _ in range(4)) for c in catalogues]
+    assert more < few + 1

@@ -24,7 +24,7 @@ from eventkeep.llm.common import gather_runs, sliced, split_words
 
 #: Bounds of the labelled sample that the field is fitted on.
 SAMPLE_DOCS = 6000
-SAMPLE_CHARS = 40_000_000
+SAMPLE_CHARS = 10_000_000
 FEATURES = 1 << 18
 STRETCH = 256
 PREFIXES = (3, 4, 5, 6)
@@ -60,8 +60,8 @@ def marginals(emission: np.ndarray, counts: np.ndarray, moves: np.ndarray, start
     base = np.concatenate([[0], np.cumsum(active)])
     rank = np.empty(len(counts), "i8")
     rank[order] = np.arange(len(counts))
-    step = gather_runs(np.zeros(len(counts), "i8"), counts)
-    place = base[step] + np.repeat(rank, counts)
+    place = base[gather_runs(np.zeros(len(counts), "i8"), counts)]
+    place += np.repeat(rank, counts)
     odds = np.empty(len(emission))
     odds[place] = np.exp(np.clip(emission, -30, 30))
     forward = np.empty(len(emission))
@@ -121,21 +121,29 @@ def evidence(marginal: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(mass)), np.log1p(mass), np.log1p(1000 * mass / (counts + 10))], 1)
 
 
-def fit(texts: list[str], toxic: np.ndarray, rounds: int = 30) -> Field:
+def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 30) -> Field:
     """Fit the field on whole documents and their labels; of equal texts the first counts."""
-    distinct = dict(reversed(list(zip(texts, toxic))))
-    texts, toxic = list(distinct), np.array(list(distinct.values()), bool)
-    codes, counts, words = split_words(pa.array(texts, pa.string()))
+    coded = texts.dictionary_encode().indices.to_numpy(zero_copy_only=False)
+    first = np.sort(np.unique(coded, return_index=True)[1])
+    toxic = np.asarray(toxic, bool)[first]
+    codes, counts, words = split_words(texts.take(pa.array(first)))
     start, moves = 0.01, np.array([[0.99, 0.01], [0.9, 0.1]])
     if not toxic.any() or toxic.all() or not len(codes):
         share = (toxic.sum() + 1) / (len(toxic) + 2)
         return Field(np.zeros(FEATURES), -5.0, moves, start, np.array([np.log(share / (1 - share)), 0, 0]))
     features = word_features(words)
-    doc = np.repeat(np.arange(len(texts)), counts)
-    # In how many toxic and clean documents each feature occurs.
-    pairs = np.unique(doc[:, None] * FEATURES + features[codes])
-    found = np.bincount(pairs % FEATURES, toxic[pairs // FEATURES], FEATURES)
-    clean = np.bincount(pairs % FEATURES, minlength=FEATURES) - found
+    doc = np.repeat(np.arange(len(counts), dtype="i4"), counts)
+    # In how many toxic and clean documents each feature occurs: one kind at a
+    # time, from the distinct words of each document.
+    used = np.unique(doc * np.int64(len(words)) + codes)
+    owner, used = used // len(words), used % len(words)
+    found, clean = np.zeros(FEATURES), np.zeros(FEATURES)
+    for kind in features.T:
+        pairs = np.unique(owner * FEATURES + kind[used])
+        hits = np.bincount(pairs % FEATURES, toxic[pairs // FEATURES], FEATURES)
+        found += hits
+        clean += np.bincount(pairs % FEATURES, minlength=FEATURES) - hits
+    del owner, used, pairs
     # A feature marks toxic words if chance would hardly place it in so many toxic documents alone.
     rate = toxic.mean()
     share = np.clip(found / np.maximum(found + clean, 1), 1e-9, 1 - 1e-9)
@@ -194,8 +202,8 @@ def fitted(docs: DataFrame, labels: DataFrame, usable: Column | None = None) ->
     for r in sorted(rows, key=lambda r: r["doc_id"] * 2654435761 % 2**32):
         if used + r["size"] <= SAMPLE_CHARS:
             used, toxic[r["doc_id"]] = used + r["size"], bool(r["toxic"])
-    sample = docs.where(F.col("doc_id").isin(list(toxic))).select("doc_id", "text").where("text is not null").orderBy("doc_id", "text").collect()
-    return fit([r["text"] for r in sample], np.array([toxic[r["doc_id"]] for r in sample], bool))
+    sample = docs.where(F.col("doc_id").isin(list(toxic))).select("doc_id", "text").where("text is not null").orderBy("doc_id", "text").toArrow()
+    return fit(sample["text"].combine_chunks().cast(pa.string()), np.array([toxic[i] for i in sample["doc_id"].to_pylist()], bool))
 
 
 def toxic_spans(docs: DataFrame, field: Field) -> DataFrame:

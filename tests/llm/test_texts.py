@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventkeep.llm import byte_model, fingerprints, near_copies, toxicity
@@ -91,7 +92,7 @@ def test_toxic_words_are_found_in_unseen_texts(spark):
 
     truth = np.arange(600) % 3 == 0
     texts = [text(t) for t in truth]
-    field = toxicity.fit(texts[:400], truth[:400])
+    field = toxicity.fit(pa.array(texts[:400]), truth[:400])
     rows = [*enumerate(texts[400:], 400), (600, None), (601, ""), (602, " ".join(common * 500) + " vileword")]
     found = {r["doc_id"]: r for r in toxicity.toxic_spans(spark.createDataFrame(rows, DOCS), field).collect()}
     assert len(found) == len(rows)

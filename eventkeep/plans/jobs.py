@@ -16,14 +16,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkeep.functions.schema import EVENT_COLUMNS
+from eventkeep.functions.schema import EVENT_COLUMNS, EVENT_FIELDS
 from eventkeep.operators import actions as act
 from eventkeep.operators import codec, validate
+from eventkeep.operators.erasure import without_user
+from eventkeep.operators.sessions import user_sessions
 from eventkeep.sources import topic as topics
 from eventkeep.sources.events_table import events_as_actions
 from eventkeep.sources.tables import ENVELOPE_COLUMNS, ENVELOPE_DDL, MESSAGE_KEY, distinct_messages, read_table, stream_location
 from eventkeep.streaming import ingest as ing
-from eventkeep.streaming.sink import microbatch_sink, read_batches
+from eventkeep.streaming.activity import HourlyActivity, read_hourly_activity
+from eventkeep.streaming.reconcile import reconcile
+from eventkeep.streaming.sink import microbatch_sink, read_batches, run_to_end
 
 MAIN_TOPIC = "events-topic"
 BACKFILL_TOPIC = "events-backfill"
@@ -183,6 +187,63 @@ def end_to_end_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return ing.read_action_table(spark, table, schemas)
 
 
+def ingest_to_store_job(
+    spark: SparkSession, base_dir: str, sink_format: str = "parquet", sink_options: dict[str, str] | None = None
+) -> DataFrame:
+    """Stream the main topic into the store's five-column action table and read it back.
+
+    Records whose event_id is too large for the table are quarantined.
+    """
+    out = work_dir(spark, "store")
+    source, options = archive_stream(spark, base_dir)
+    table = os.path.join(out, "actions")
+    ing.ingest_events(
+        spark, source, read_table(spark, base_dir, "schemas"), table, os.path.join(out, "quarantine"),
+        os.path.join(out, "checkpoint"), options=options,
+        sink_format=sink_format, sink_options=sink_options, columns=EVENT_FIELDS,
+    )
+    if sink_format in ing.FOLDER_FORMATS:
+        return ing.read_keyed_table(spark, table, EVENT_FIELDS, fmt=sink_format).select(*EVENT_COLUMNS)
+    return spark.read.format(sink_format).options(**(sink_options or {})).load().select(*EVENT_COLUMNS)
+
+
+def replay_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest with the first schema version only, then learn all schemas and merge what was quarantined."""
+    table, _, schemas = rolled_out(spark, base_dir)
+    return ing.read_action_table(spark, table, schemas)
+
+
+def rolled_out(spark: SparkSession, base_dir: str) -> tuple[str, str, DataFrame]:
+    """Table and quarantine after an ingest under version 1 and a replay under all ``schemas``."""
+    out = work_dir(spark, "rollout")
+    source, options = archive_stream(spark, base_dir)
+    schemas = read_table(spark, base_dir, "schemas")
+    first = schemas.where((F.col("subject") == MAIN_TOPIC) & (F.col("version") == 1))
+    table, quarantine = run_ingest(spark, source, first, out, options)
+    ing.replay_quarantine(spark, ing.Ingest(schemas, table, quarantine, os.path.join(out, "checkpoint"), MAIN_TOPIC))
+    return table, quarantine, schemas
+
+
+def hourly_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the main topic and keep its hourly activity current meanwhile; read that summary."""
+    out = work_dir(spark, "activity")
+    source, options = archive_stream(spark, base_dir)
+    paths = [os.path.join(out, x) for x in ("actions", "quarantine", "checkpoint")]
+    handler = HourlyActivity(ing.Ingest(read_table(spark, base_dir, "schemas"), *paths), os.path.join(out, "activity"))
+    run_to_end(topics.scan_topic(spark, source, MAIN_TOPIC, options=options), handler, paths[-1])
+    return read_hourly_activity(spark, handler.activity)
+
+
+def reconcile_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the main topic, then account for each of its messages."""
+    out = work_dir(spark, "reconcile")
+    source, options = archive_stream(spark, base_dir)
+    schemas = read_table(spark, base_dir, "schemas")
+    table, quarantine = run_ingest(spark, source, schemas, out, options)
+    messages = read_table(spark, base_dir, "messages").where(F.col("topic") == MAIN_TOPIC)
+    return reconcile(messages, schemas, table, quarantine)
+
+
 # ---------------------------------------------------------------------------
 # keyed action table
 
@@ -248,6 +309,25 @@ def superseded_writes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return act.superseded_writes(_action_log(spark, base_dir))
 
 
+def user_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user's visits, as read from the appended action table through the upsert."""
+    return user_sessions(act.upsert_actions(_action_log(spark, base_dir)))
+
+
+def erase_user_job(spark: SparkSession, base_dir: str, user_id: str | None = None) -> DataFrame:
+    """Write topic archive and action table anew without a user (by default the most active); read the archive."""
+    out = work_dir(spark, "erased")
+    messages, log = read_table(spark, base_dir, "messages"), read_table(spark, base_dir, "action_log")
+    user_id = act.most_active_user(log) if user_id is None else user_id
+    archive = os.path.join(out, "messages.parquet")
+    if user_id is not None:
+        messages = without_user(messages, read_table(spark, base_dir, "schemas"), user_id)
+        log = log.where(F.col("user_id") != F.lit(user_id))
+    messages.write.parquet(archive)
+    log.write.parquet(os.path.join(out, "action_log.parquet"))
+    return spark.read.parquet(archive)
+
+
 def migrate_actions_to_latest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rewrite the upserted table in the latest reader shape at a new location."""
     schemas = read_table(spark, base_dir, "schemas")

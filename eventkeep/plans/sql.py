@@ -202,3 +202,18 @@ SELECT CAST(row_number() OVER (ORDER BY event_timestamp DESC) AS INTEGER) AS pos
        event_timestamp, event_id, event_type, device_type, user_id
 FROM kept WHERE user_id = '7'
 """
+
+# Each user's actions in order of time, cut where more than half an hour passes without one.
+USER_SESSIONS = f"""
+WITH paused AS (
+    SELECT user_id, event_timestamp,
+           event_timestamp - lag(event_timestamp) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS pause
+    FROM ({UPSERTED_ACTIONS})),
+numbered AS (
+    SELECT user_id, event_timestamp,
+           count(*) FILTER (WHERE pause IS NULL OR pause > 1800)
+               OVER (PARTITION BY user_id ORDER BY event_timestamp) AS session
+    FROM paused)
+SELECT user_id, min(event_timestamp) AS session_start, max(event_timestamp) AS session_end, count(*) AS actions
+FROM numbered GROUP BY user_id, session
+"""

@@ -29,20 +29,24 @@ def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
     return f"{run_key(spark, checkpoint)}-{batch_id:09d}"
 
 
-def replace_batch(
+def replace_part(
     df: DataFrame,
     table: str,
-    checkpoint: str,
-    batch_id: int,
+    name: str,
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> None:
-    """Write a micro-batch to its own folder, replacing an earlier attempt of it."""
+    """Write the part ``name`` of a folder table, replacing an earlier attempt of it."""
     writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(os.path.join(table, f"batch={batch_name(df.sparkSession, checkpoint, batch_id)}"))
+    writer.save(os.path.join(table, f"batch={name}"))
+
+
+def replace_batch(df: DataFrame, table: str, checkpoint: str, batch_id: int) -> None:
+    """Write a micro-batch to its own folder, replacing an earlier attempt of it."""
+    replace_part(df, table, batch_name(df.sparkSession, checkpoint, batch_id))
 
 
 def run_to_end(

@@ -94,6 +94,10 @@ def permuted(index: np.ndarray, size: int, seed: int) -> np.ndarray:
     return out.astype("i8")
 
 
+#: The generator draws from fewer than 10^9 slots at once.
+DRAW_SLOTS = 900_000_000
+
+
 def shard_draws(totals: np.ndarray, shard: int, shards: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """How many slots of each source lie in ``shard``, and how many in the shards before it.
 
@@ -105,10 +109,13 @@ def shard_draws(totals: np.ndarray, shard: int, shards: int, seed: int) -> tuple
         middle = (low + high) // 2
         share = int(here.sum()) * (middle - low) // (high - low)
         draw = np.random.default_rng([seed, low, high])
-        if here.sum() < 10**9:
-            left = draw.multivariate_hypergeometric(here, share, method="marginals")
-        else:  # past the generator's range a draw differs from its mean by under 0.01 %
-            left = here * (middle - low) // (high - low)
+        # in equal parts, each within the generator's range
+        parts = 1 + int(here.sum()) // DRAW_SLOTS
+        left = np.zeros_like(here)
+        for i in range(parts):
+            part = here * (i + 1) // parts - here * i // parts
+            wanted = share * (i + 1) // parts - share * i // parts
+            left += draw.multivariate_hypergeometric(part, wanted, method="marginals")
         if shard < middle:
             high, here = middle, left
         else:
@@ -198,7 +205,7 @@ def mix(docs: DataFrame, seed: int = 1) -> tuple[DataFrame, DataFrame, list[Sour
     high = F.least(F.col("high"), F.col("block") * block + F.col("take"))
     spans = (
         drawn_blocks(docs.sparkSession, sources, seed)
-        .join(parts, ["key", "block"])
+        .join(parts.hint("merge"), ["key", "block"])  # both grow with the documents
         .select("shard", "position", "turn", "doc_id", (F.col("low") - F.col("start")).alias("first"), (high - F.col("low")).alias("words"))
         .where("words > 0")
     )

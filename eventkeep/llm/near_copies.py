@@ -18,10 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkeep.llm.common import originals, sliced, split_words, stored
+from eventkeep.llm.common import gather_runs, originals, sliced, split_words, stored
+from eventkeep.llm.links import components, element_counts, element_sets, linked
 
 SHINGLE = 5
-SIMILARITY = 0.8
+#: The least overlap of linked texts, in hundredths.
+SIMILARITY = 80
 #: A pair at the threshold meets in one of the bands with a probability over 0.999.
 BANDS, ROWS = 20, 5
 
@@ -117,72 +119,68 @@ def signed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, content binary, bands array<long>")
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    """doc_id and bag: a hash for each shingle and time it occurs, so that bags compare as sets."""
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            doc, shingle, count = bags(batch.column(1))
-            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            each = np.repeat(shingle, count) + nth.astype("u8") * np.uint64(0x9E3779B97F4A7C15)
-            ends = np.concatenate([[0], np.cumsum(np.bincount(doc, count, batch.num_rows))]).astype("i4")
-            bag = pa.ListArray.from_arrays(pa.array(ends), pa.array(each.view("i8")))
-            yield pa.RecordBatch.from_arrays([batch.column(0), bag], names=["doc_id", "bag"])
-
-    return docs.select("doc_id", "text").mapInArrow(spread, "doc_id long, bag array<long>")
+def bag_elements(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and a hash for each shingle and time it occurs, so that bags compare as sets."""
+    doc, shingle, count = bags(texts)
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(doc, count), np.repeat(shingle, count) + nth.astype("u8") * np.uint64(0x9E3779B97F4A7C15)
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose bags overlap enough."""
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("bag").alias("_a")), "a")
-    both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("bag").alias("_b")), "b")
-    shared = F.size(F.array_intersect("_a", "_b"))
-    return both.where(shared >= SIMILARITY * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
+def edited_alike(docs: DataFrame, spokes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts with a common centre that can be linked though they are in different ``groups``.
 
-
-def components(links: DataFrame) -> DataFrame:
-    """``doc_id`` and ``least``, the smallest id connected to it, for every id in ``links`` (a, b).
-
-    Each round ties the neighbours of an id to the smallest of them, in turn
-    for larger and for smaller neighbours, until every id hangs on its least.
-    """
-    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        large = stored(large)
-        lower = stored(large.groupBy("a").agg(F.min("b").alias("m")))
-        small = large.join(lower, "a")
-        small = small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(lower.select("a", F.col("m").alias("b")))
-        small = stored(small.where("a > b").distinct())
-        if not edges.exceptAll(small).union(small.exceptAll(edges)).limit(1).count():
-            least = small.select(F.col("b").alias("doc_id"), F.col("b").alias("least")).distinct()
-            return stored(small.select(F.col("a").alias("doc_id"), F.col("b").alias("least")).union(least))
-        edges = small
-
-
-def unsettled_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs (a, b) that share a bucket and aren't in one group yet.
-
-    In each bucket the texts outside its largest group meet all texts of other groups.
+    ``spokes`` (doc_id, centre) have all been compared. If two texts differ from
+    their centre in nothing alike, their difference is the sum of the two; then
+    they can't be linked without each being linked to the centre, and are in one
+    group. So the others share some of what they added to the centre or left
+    out, and enough of it to show among the rarest of these elements.
     """
-    grouped = stored(members.join(groups, "doc_id", "left").select("bucket", "doc_id", F.coalesce("least", "doc_id").alias("group")))
-    parts = grouped.groupBy("bucket", "group").agg(F.count("*").alias("size"))
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("size", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
-    open_ = stored(grouped.join(largest.where("groups > 1"), "bucket"))
-    outside = open_.where("group != largest").select("bucket", F.col("doc_id").alias("a"), F.col("group").alias("_group"))
-    pairs = outside.join(open_.select("bucket", "group", F.col("doc_id").alias("b")), "bucket").where("group != _group")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    spark = docs.sparkSession
+    named = spokes.distinct().join(groups, "doc_id", "left").select("doc_id", "centre", F.coalesce("least", "doc_id").alias("group"))
+    named = stored(named)
+    open_ = named.groupBy("centre").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    named = stored(named.join(open_, "centre", "left_semi"))
+    wanted = stored(named.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct())
+    texts = docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    counts = spark.sparkContext.broadcast(element_counts(texts, bag_elements))  # of a fixed size
+    sets = stored(element_sets(texts, bag_elements))
+    both = named.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("centre"), F.col("bag").alias("_bag")), "centre")
+    both = both.select("centre", "doc_id", "group", F.size("bag").alias("n"), F.array_except("bag", "_bag").alias("added"), F.array_except("_bag", "bag").alias("left"))
+    changed = both.select("centre", "doc_id", "group", "n", (F.size("added") + F.size("left")).alias("d"), F.size("added").alias("added"), F.concat("added", "left").alias("changes"))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, d, added = [batch.column(i).to_numpy(zero_copy_only=False).astype("i8") for i in (3, 4, 5)]
+            change = batch.column(6).flatten().to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(len(d)), d)
+            count = counts.value[(change.view("u8") % np.uint64(len(counts.value))).astype("i8")]
+            # few texts add what few have, and few leave out what many have
+            left = gather_runs(np.zeros(len(d), "i8"), d) >= np.repeat(added, d)
+            change = change[np.lexsort((change, np.where(left, -count, count), left, row))]
+            # linked texts differ in at most so many elements, so one of the first that a text changed is common
+            most = np.minimum(d, (100 - SIMILARITY) * n // SIMILARITY + 1)
+            at = gather_runs(np.cumsum(d) - d, most)
+            row, place = np.repeat(np.arange(len(d)), most), gather_runs(np.zeros(len(d), "i8"), most)
+            columns = [batch.column(i).take(pa.array(row)) for i in range(5)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(place.astype("i4")), pa.array(change[at])], names=[*batch.schema.names[:5], "place", "change"])
+
+    rows = stored(changed.mapInArrow(rarest, "centre long, doc_id long, group long, n int, d int, place int, change long"))
+    other = rows.select("centre", "change", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "group", "n", "d", "place")])
+    alike = F.least(F.col("d") - F.col("place"), F.col("_d") - F.col("_place"))
+    near = (100 + SIMILARITY) * (F.col("d") + F.col("_d") - 2 * alike) <= (100 - SIMILARITY) * (F.col("n") + F.col("_n"))
+    same = (rows["centre"] == other["centre"]) & (rows["change"] == other["change"])
+    pairs = rows.join(other, same & (F.col("doc_id") > F.col("_doc_id")) & (F.col("group") != F.col("_group")) & near)
+    return pairs.select(F.col("doc_id").alias("a"), F.col("_doc_id").alias("b"))
 
 
 def copy_groups(docs: DataFrame) -> DataFrame:
     """doc_id and group_id, the smallest doc_id of its group, for every doc_id of ``docs`` (doc_id, text).
 
     Equal texts are represented by one of them. In each bucket of a band the
-    others are compared with the text that has most neighbours. Texts that share
-    a bucket but no group after that are compared with each other, so a large
-    group of copies costs a comparison each and no two groups with a link stay apart.
+    others are compared with the text that has most neighbours. Where a bucket
+    still has several groups after that, only texts that differ from this one in
+    the same way can still be linked, and are compared too. So a large group of
+    copies costs few comparisons for each, and no two groups with a link stay apart.
     Texts without words, null ones included, are one group.
     """
     known = stored(signed(docs))
@@ -195,12 +193,12 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     centred = stored(members.join(central, "doc_id").select("bucket", "doc_id", "near"))
     centres = stored(centred.groupBy("bucket").agg(F.max(F.struct("near", "doc_id"))["doc_id"].alias("centre")))
     spokes = stored(centred.join(centres, "bucket").select("bucket", "doc_id", "centre"))
-    sets = stored(shingle_sets(docs.join(central.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])))
-    pairs = spokes.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
-    links = stored(linked(pairs, sets).union(copies.select("doc_id", "original")))
-    groups = components(links)
-    links = groups.toDF("a", "b").union(linked(unsettled_pairs(members.select("bucket", "doc_id"), groups), sets))
-    groups = components(links)
+    pairs = spokes.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
+    links = linked(docs, pairs, bag_elements, SIMILARITY)
+    groups = components(stored(links.union(copies.select("doc_id", "original"))))
+    more = stored(linked(docs, edited_alike(docs, spokes.select("doc_id", "centre"), groups), bag_elements, SIMILARITY))
+    if not more.isEmpty():
+        groups = components(groups.toDF("a", "b").union(more))
     return known.select("doc_id").distinct().join(groups, "doc_id", "left").select("doc_id", F.coalesce("least", "doc_id").alias("group_id"))
 
 

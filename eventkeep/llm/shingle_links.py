@@ -1,46 +1,25 @@
 """Exact links between texts that share most of their shingles, and the groups they form.
 
-Each text becomes a set of shingles, in one order for all texts: those of rare
-classes first. Two linked texts share so much that their first common shingle
-stands near the front of both. Where it is rare, it serves as a key by itself.
-Frequent shingles would gather texts that have only a passage in common, so
-they are keys in combination: linked texts have two common shingles that stand
-side by side in both orders, within a longer front part. Texts that meet under
-a key are then compared in full.
-
-How frequent a shingle is comes from counts over all texts in a table of fixed
-size. They only set the order, so that any mix-up costs time and no link.
+Texts that can be linked meet under keys made of their rarest shingles, or of
+combinations of frequent ones (see ``eventkeep.llm.links``), and are then
+compared in full.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkeep.llm.common import gather_runs, originals, sliced, split_words, stored
-from eventkeep.llm.near_copies import components
+from eventkeep.llm.common import originals, split_words, stored
+from eventkeep.llm.links import components, keyed, linked, may_link, mixed, pairs_apart
 
 SHINGLE = 4
 #: Texts are linked if the common shingles are at least so many hundredths of all in either.
 PERCENT = 85
-#: Counts of shingles are kept in so many cells, summed in blocks, so many at a time.
-CELLS, BLOCKS, FAN_IN = 1 << 21, 16, 64
-#: A shingle is frequent if its cell has over so many more than cells have on average, times two.
-FREQUENT = 100
-
-
-def mixed(x: np.ndarray, salt: int) -> np.ndarray:
-    """A 64-bit hash of 64-bit hashes."""
-    x = (x + np.uint64(salt * 0x9E3779B97F4A7C15 & (1 << 64) - 1)) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +30,7 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     codes, counts, words = split_words(texts)
     if not len(codes):
         return np.empty(0, "i8"), np.empty(0, "u8")
-    lower = pa.compute.ascii_lower(words)
+    lower = pc.ascii_lower(words)
     hashed = pd.util.hash_array(lower.to_numpy(zero_copy_only=False), categorize=False)[codes]
     ends = np.cumsum(counts)
     left = np.repeat(ends, counts) - np.arange(len(codes))  # words from here to the text's end
@@ -65,118 +44,6 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(counts)), counts)[whole], out[whole]
 
 
-def shingle_counts(docs: DataFrame) -> np.ndarray:
-    """How many shingles of all texts fall into each cell: a table of fixed size.
-
-    The tables of the input's partitions are added up in rounds, a few at a time.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CELLS, "i8")
-        for batch in batches:
-            for part in sliced([batch.select(["doc_id", "text"])]):
-                cells += np.bincount((shingles(part.column(1))[1] % np.uint64(CELLS)).astype("i8"), minlength=CELLS)
-        if cells.any():
-            rows = [c.tobytes() for c in np.split(cells, BLOCKS)]
-            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()] * BLOCKS), pa.array(range(BLOCKS)), pa.array(rows, pa.binary())], names=["part", "block", "cells"])
-
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(CELLS // BLOCKS, "i8")
-        for row in group["cells"]:
-            total += np.frombuffer(row, "i8")
-        return pd.DataFrame({"part": [group["part"].iloc[0] // FAN_IN], "block": [group["block"].iloc[0]], "cells": [total.tobytes()]})
-
-    shape = "part long, block long, cells binary"
-    tables = stored(docs.select("doc_id", "text").mapInArrow(count, shape))
-    while (tables.agg(F.max("part")).first()[0] or 0) > 0:
-        tables = stored(tables.groupBy("block", F.floor(F.col("part") / FAN_IN)).applyInPandas(add, shape))
-    found = {r["block"]: np.frombuffer(r["cells"], "i8") for r in tables.collect()}
-    return np.concatenate([found.get(i, np.zeros(CELLS // BLOCKS, "i8")) for i in range(BLOCKS)])
-
-
-def keyed(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Every row's doc_id, n_shingles, a digest of its set, and its keys, each with its place in the order.
-
-    A key of two shingles has no place: others can stand before it in common.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(np.minimum(counts, 2**31 - 1).astype("i4"))  # of a fixed size
-    frequent = FREQUENT + 2 * int(counts.mean())
-
-    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            doc, shingle = shingles(batch.column(1))
-            count = shared.value[(shingle % np.uint64(CELLS)).astype("i8")]
-            order = np.lexsort((shingle, count, doc))
-            doc, shingle, count = doc[order], shingle[order], count[order]
-            new = np.ones(len(doc), bool)
-            new[1:] = (doc[1:] != doc[:-1]) | (shingle[1:] != shingle[:-1])
-            doc, shingle, count = doc[new], shingle[new], count[new]
-            sizes = np.bincount(doc, minlength=batch.num_rows)
-            firsts = np.cumsum(sizes) - sizes
-            digests = [hashlib.md5(shingle[a : a + n].tobytes()).digest() for a, n in zip(firsts, sizes)]
-            # the first common shingle has at most this many before it
-            apart = sizes - -(-PERCENT * sizes // 100)
-            common = count > frequent
-            single = gather_runs(firsts, np.minimum(apart + 1, sizes))
-            single = single[~common[single]]
-            # shingles that only one of two linked texts has, in both together
-            either = (100 - PERCENT) * sizes // PERCENT
-            combined = np.bincount(doc[~common], minlength=batch.num_rows) <= apart
-            pair = gather_runs(firsts, np.where(combined, np.minimum(2 * either + 2, sizes) - 1, 0).clip(0))
-            pair = pair[common[pair]]
-            keys = np.concatenate([shingle[single], mixed(shingle[pair] + mixed(shingle[pair + 1] if len(pair) else shingle[pair], 8), 9)])
-            places = np.concatenate([single - firsts[doc[single]], np.full(len(pair), -1)])
-            owner = np.concatenate([doc[single], doc[pair]])
-            order = np.argsort(owner, kind="stable")
-            ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=batch.num_rows))]).astype("i4")
-            pairs = pa.StructArray.from_arrays([pa.array(keys[order].view("i8")), pa.array(places[order].astype("i4"))], ["key", "place"])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pairs)],
-                names=["doc_id", "n_shingles", "digest", "keys"],
-            )
-
-    return docs.select("doc_id", "text").mapInArrow(key, "doc_id long, n_shingles long, digest binary, keys array<struct<key long, place int>>")
-
-
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    """doc_id and its set of shingles, as hashes."""
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            doc, shingle = shingles(batch.column(1))
-            order = np.lexsort((shingle, doc))
-            doc, shingle = doc[order], shingle[order]
-            new = np.ones(len(doc), bool)
-            new[1:] = (doc[1:] != doc[:-1]) | (shingle[1:] != shingle[:-1])
-            ends = np.concatenate([[0], np.cumsum(np.bincount(doc[new], minlength=batch.num_rows))]).astype("i4")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(shingle[new].view("i8")))], names=["doc_id", "bag"])
-
-    return docs.select("doc_id", "text").mapInArrow(collect, "doc_id long, bag array<long>")
-
-
-def may_link(n: Column, place: Column, m: Column, other: Column) -> Column:
-    """If sets of n and m shingles can be linked that have their first common one at these places."""
-    least = PERCENT * (n + m)  # of 100 + PERCENT times the common ones
-    common = F.when(place < 0, F.least(n, m)).otherwise(F.least(n - place, m - other))
-    return (100 + PERCENT) * common >= least
-
-
-def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b: ids of ``docs``) whose sets have enough in common, each once.
-
-    Sets are made only of texts that some pair names. The pairs are stored
-    first: Spark then knows their size, and moves the texts only if there are
-    too many pairs to send to all executors.
-    """
-    pairs = stored(pairs.distinct())
-    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = stored(shingle_sets(docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("bag").alias("_a")), "a")
-    both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("bag").alias("_b")), "b")
-    common = F.size(F.array_intersect("_a", "_b"))
-    return both.where(100 * common >= PERCENT * (F.size("_a") + F.size("_b") - common)).select("a", "b")
-
-
 def link_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id reachable by links, for every row of ``docs``.
 
@@ -188,31 +55,25 @@ def link_groups(docs: DataFrame) -> DataFrame:
     nothing. A row without a doc_id has no component. Rows with equal ids must
     have equal texts.
     """
-    known = stored(keyed(docs, shingle_counts(docs)))
-    filled = known.where("n_shingles > 0 and doc_id is not null")
+    known = stored(keyed(docs, shingles, PERCENT))
+    filled = known.where("n > 0 and doc_id is not null")
     copies = stored(originals(filled.select("doc_id", "digest"), "digest", "doc_id"))
     distinct = filled.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "digest"])
-    rows = distinct.select("doc_id", F.col("n_shingles").cast("int").alias("n"), F.inline("keys"))
+    rows = distinct.select("doc_id", "n", F.inline("keys"))
     shared = rows.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1").select("key")
     members = stored(rows.join(shared, "key"))
     centres = members.groupBy("key").agg(F.min(F.struct("place", "n", "doc_id")).alias("centre"))
     members = stored(members.join(centres, "key"))
-    n, place, centre = F.col("n"), F.col("place"), F.col("centre.doc_id")
-    spokes = members.where((F.col("doc_id") != centre) & may_link(n, place, F.col("centre.n"), F.col("centre.place")))
-    links = linked(docs, spokes.select(F.greatest("doc_id", centre).alias("a"), F.least("doc_id", centre).alias("b")))
+    centre = F.col("centre.doc_id")
+    spokes = members.where((F.col("doc_id") != centre) & may_link(PERCENT, F.col("n"), F.col("place"), F.col("centre.n"), F.col("centre.place")))
+    links = linked(docs, spokes.select(F.greatest("doc_id", centre).alias("a"), F.least("doc_id", centre).alias("b")), shingles, PERCENT)
     groups = components(stored(links.union(copies.select("doc_id", "original"))))
     # the centre is done; the others meet if a link could still join two groups
     rest = members.where(F.col("doc_id") != centre).select("key", "doc_id", "n", "place")
-    rest = stored(rest.join(groups, "doc_id", "left").select("key", "doc_id", "n", "place", F.coalesce("least", "doc_id").alias("group")))
-    open_ = rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
-    rest = stored(rest.join(open_, "key"))
-    other = rest.select("key", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "n", "place", "group")])
-    meet = (F.col("doc_id") > F.col("_doc_id")) & (F.col("group") != F.col("_group")) & may_link(n, place, F.col("_n"), F.col("_place"))
-    pairs = rest.join(other, (rest["key"] == other["key"]) & meet).select(F.col("doc_id").alias("a"), F.col("_doc_id").alias("b"))
-    more = stored(linked(docs, pairs))
+    more = stored(linked(docs, pairs_apart(rest, groups, PERCENT), shingles, PERCENT))
     if not more.isEmpty():
         groups = components(groups.toDF("a", "b").union(more))
-    return known.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    return known.select("doc_id", F.col("n").cast("long").alias("n_shingles")).join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

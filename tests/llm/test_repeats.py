@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from eventkeep.llm import periodic_runs, shingle_links, whitening
+from eventkeep.llm import links, periodic_runs, shingle_links, whitening
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -78,8 +78,8 @@ def brute_links(texts: dict[int, str | None]) -> dict[int, int]:
 @pytest.mark.parametrize("frequent", [0, 3, 100])
 def test_links_match_brute_force(spark, monkeypatch, frequent):
     """With few texts no shingle is frequent by itself, so the bound is lowered to try all kinds of keys."""
-    monkeypatch.setattr(shingle_links, "FREQUENT", frequent)
-    monkeypatch.setattr(shingle_links, "CELLS", 1 << 12)
+    monkeypatch.setattr(links, "FREQUENT", frequent)
+    monkeypatch.setattr(links, "CELLS", 1 << 12)
     draw = random.Random(frequent)
     bases = [[f"w{draw.randint(0, 400)}" for _ in range(n)] for n in (3, 5, 9, 40, 80, 150, 150)]
     passage = [f"p{i}" for i in range(60)]

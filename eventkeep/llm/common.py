@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: A key is hot if it has more than one part in so many of all rows.
 HOT_PARTS = 1000
+#: Text that is worked on at once where each word needs many numbers.
+SLICE_BYTES = 2 << 20
 
 
 def new_folder(spark: SparkSession) -> str:

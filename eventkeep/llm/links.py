@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventkeep.llm.common import gather_runs, partitions, sliced, stored
+from eventkeep.llm.common import SLICE_BYTES, gather_runs, partitions, sliced, stored
 
 #: Counts of elements are kept in so many cells, summed in blocks, so many at a time.
 CELLS, BLOCKS, FAN_IN = 1 << 21, 16, 64
@@ -50,7 +50,7 @@ def element_counts(docs: DataFrame, elements: Elements) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, "i8")
         for batch in batches:
-            for part in sliced([batch.select(["doc_id", "text"])]):
+            for part in sliced([batch.select(["doc_id", "text"])], SLICE_BYTES):
                 cells += np.bincount((elements(part.column(1))[1] % np.uint64(CELLS)).astype("i8"), minlength=CELLS)
         if cells.any():
             rows = [c.tobytes() for c in np.split(cells, BLOCKS)]
@@ -82,7 +82,7 @@ def keyed(docs: DataFrame, elements: Elements, percent: int) -> DataFrame:
     frequent = FREQUENT + 2 * int(counts.mean())
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, SLICE_BYTES):
             doc, element = elements(batch.column(1))
             count = shared.value[(element % np.uint64(CELLS)).astype("i8")]
             order = np.lexsort((element, count, doc))
@@ -121,7 +121,7 @@ def element_sets(docs: DataFrame, elements: Elements) -> DataFrame:
     """doc_id and its set of elements, as hashes."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, SLICE_BYTES):
             doc, element = elements(batch.column(1))
             order = np.lexsort((element, doc))
             doc, element = doc[order], element[order]

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkeep.llm.common import gather_runs, originals, sliced, split_words, stored
+from eventkeep.llm.common import SLICE_BYTES, gather_runs, originals, sliced, split_words, stored
 from eventkeep.llm.links import components, element_counts, element_sets, linked
 
 SHINGLE = 5
@@ -104,7 +104,7 @@ def signed(docs: DataFrame) -> DataFrame:
     """doc_id, content (a digest of the words) and bands (one hash each; none for a text without words)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, SLICE_BYTES):
             doc, shingle, count = bags(batch.column(1))
             registers = signatures(doc, shingle, count, batch.num_rows).view("u8").reshape(batch.num_rows, BANDS, ROWS)
             band = np.broadcast_to(np.arange(BANDS, dtype="u8"), registers.shape[:2])

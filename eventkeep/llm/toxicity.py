@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkeep.llm.common import gather_runs, sliced, split_words
+from eventkeep.llm.common import SLICE_BYTES, gather_runs, sliced, split_words
 
 #: Bounds of the labelled sample that the field is fitted on.
 SAMPLE_DOCS = 6000
@@ -216,7 +216,7 @@ def toxic_spans(docs: DataFrame, field: Field) -> DataFrame:
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field = shared.value
-        for batch in sliced(batches):
+        for batch in sliced(batches, SLICE_BYTES):
             marginal, counts = field.tokens(batch.column(1))
             ends = np.cumsum(counts)
             spans: list[list[dict[str, int]]] = [[] for _ in counts]
@@ -257,7 +257,7 @@ def without_toxic(docs: DataFrame, field: Field) -> DataFrame:
         for batch in batches:
             place = batch.schema.get_field_index("text")
             texts = pa.RecordBatch.from_arrays([pa.array(range(batch.num_rows)), batch.column(place)], names=["row", "text"])
-            scores = [shared.value.score(*shared.value.tokens(part.column(1))) for part in sliced([texts])]
+            scores = [shared.value.score(*shared.value.tokens(part.column(1))) for part in sliced([texts], SLICE_BYTES)]
             yield batch.filter(pa.array(np.concatenate([*scores, []]) < THRESHOLD))
 
     return docs.mapInArrow(keep, docs.schema)

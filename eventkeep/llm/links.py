@@ -157,13 +157,64 @@ def linked(docs: DataFrame, pairs: DataFrame, elements: Elements, percent: int)
     return both.where(100 * common >= percent * (F.size("_a") + F.size("_b") - common)).select("a", "b")
 
 
+def edited_alike(docs: DataFrame, spokes: DataFrame, groups: DataFrame, elements: Elements, percent: int) -> DataFrame:
+    """Pairs (a, b) of texts with a common centre that can be linked though they are in different ``groups``.
+
+    ``spokes`` (doc_id, centre) have all been compared. If two texts differ from
+    their centre in nothing alike, their difference is the sum of the two; then
+    they can't be linked without each being linked to the centre, and are in one
+    group. So the others share some of what they added to the centre or left
+    out, and enough of it to show among the rarest of these elements.
+    """
+    spark = docs.sparkSession
+    named = spokes.distinct().join(groups, "doc_id", "left").select("doc_id", "centre", F.coalesce("least", "doc_id").alias("group"))
+    named = stored(named)
+    open_ = named.groupBy("centre").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    named = stored(named.join(open_, "centre", "left_semi"))
+    wanted = stored(named.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct())
+    texts = docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    counts = spark.sparkContext.broadcast(element_counts(texts, elements))  # of a fixed size
+    sets = stored(element_sets(texts, elements))
+    both = named.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("centre"), F.col("bag").alias("_bag")), "centre")
+    both = both.select("centre", "doc_id", "group", F.size("bag").alias("n"), F.array_except("bag", "_bag").alias("added"), F.array_except("_bag", "bag").alias("left"))
+    changed = both.select("centre", "doc_id", "group", "n", (F.size("added") + F.size("left")).alias("d"), F.size("added").alias("added"), F.concat("added", "left").alias("changes"))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, d, added = [batch.column(i).to_numpy(zero_copy_only=False).astype("i8") for i in (3, 4, 5)]
+            change = batch.column(6).flatten().to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(len(d)), d)
+            count = counts.value[(change.view("u8") % np.uint64(len(counts.value))).astype("i8")]
+            # few texts add what few have, and few leave out what many have
+            left = gather_runs(np.zeros(len(d), "i8"), d) >= np.repeat(added, d)
+            change = change[np.lexsort((change, np.where(left, -count, count), left, row))]
+            # linked texts differ in at most so many elements, so one of the first that a text changed is common
+            most = np.minimum(d, (100 - percent) * n // percent + 1)
+            at = gather_runs(np.cumsum(d) - d, most)
+            row, place = np.repeat(np.arange(len(d)), most), gather_runs(np.zeros(len(d), "i8"), most)
+            columns = [batch.column(i).take(pa.array(row)) for i in range(5)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(place.astype("i4")), pa.array(change[at])], names=[*batch.schema.names[:5], "place", "change"])
+
+    rows = stored(changed.mapInArrow(rarest, "centre long, doc_id long, group long, n int, d int, place int, change long"))
+    other = rows.select("centre", "change", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "group", "n", "d", "place")])
+    alike = F.least(F.col("d") - F.col("place"), F.col("_d") - F.col("_place"))
+    near = (100 + percent) * (F.col("d") + F.col("_d") - 2 * alike) <= (100 - percent) * (F.col("n") + F.col("_n"))
+    same = (rows["centre"] == other["centre"]) & (rows["change"] == other["change"])
+    pairs = rows.join(other, same & (F.col("doc_id") > F.col("_doc_id")) & (F.col("group") != F.col("_group")) & near)
+    return pairs.select(F.col("doc_id").alias("a"), F.col("_doc_id").alias("b"))
+
+
 def pairs_apart(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of ``members`` (key, doc_id, n, place) that share a key, can be linked and are in different ``groups``."""
-    rest = stored(members.join(groups, "doc_id", "left").select("key", "doc_id", "n", "place", F.coalesce("least", "doc_id").alias("group")))
+    """Pairs (a, b) that share a key, can be linked and are in different ``groups``.
+
+    ``members`` has key, doc_id, n, place and met: whether the text was compared
+    with the centre of its key. Pairs of which both were are left out.
+    """
+    rest = stored(members.join(groups, "doc_id", "left").select("key", "doc_id", "n", "place", "met", F.coalesce("least", "doc_id").alias("group")))
     open_ = rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
     rest = stored(rest.join(open_, "key"))
-    other = rest.select("key", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "n", "place", "group")])
-    meet = (F.col("doc_id") > F.col("_doc_id")) & (F.col("group") != F.col("_group"))
+    other = rest.select("key", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "n", "place", "met", "group")])
+    meet = (F.col("doc_id") > F.col("_doc_id")) & ~(F.col("met") & F.col("_met")) & (F.col("group") != F.col("_group"))
     meet &= may_link(percent, F.col("n"), F.col("place"), F.col("_n"), F.col("_place"))
     return rest.join(other, (rest["key"] == other["key"]) & meet).select(F.col("doc_id").alias("a"), F.col("_doc_id").alias("b"))
 

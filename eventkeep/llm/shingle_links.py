@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkeep.llm.common import originals, split_words, stored
-from eventkeep.llm.links import components, keyed, linked, may_link, mixed, pairs_apart
+from eventkeep.llm.links import components, edited_alike, keyed, linked, may_link, mixed, pairs_apart
 
 SHINGLE = 4
 #: Texts are linked if the common shingles are at least so many hundredths of all in either.
@@ -49,9 +49,9 @@ def link_groups(docs: DataFrame) -> DataFrame:
 
     Of equal sets one stands for all. Under each key, the text whose common
     shingle stands first in its order, so that it has least of its own, is
-    compared with all others. Only texts that are in different groups after
-    that, and can still be linked by their sizes and places, are compared among
-    themselves. A text without words or with null in its place is linked with
+    compared with all others that it can be linked with. Only texts that are in
+    different groups after that, and differ from it in the same way or were not
+    compared with it, are compared among themselves. A text without words or with null in its place is linked with
     nothing. A row without a doc_id has no component. Rows with equal ids must
     have equal texts.
     """
@@ -65,12 +65,14 @@ def link_groups(docs: DataFrame) -> DataFrame:
     centres = members.groupBy("key").agg(F.min(F.struct("place", "n", "doc_id")).alias("centre"))
     members = stored(members.join(centres, "key"))
     centre = F.col("centre.doc_id")
-    spokes = members.where((F.col("doc_id") != centre) & may_link(PERCENT, F.col("n"), F.col("place"), F.col("centre.n"), F.col("centre.place")))
-    links = linked(docs, spokes.select(F.greatest("doc_id", centre).alias("a"), F.least("doc_id", centre).alias("b")), shingles, PERCENT)
+    met = may_link(PERCENT, F.col("n"), F.col("place"), F.col("centre.n"), F.col("centre.place"))
+    others = members.where(F.col("doc_id") != centre).select("key", "doc_id", "n", "place", centre.alias("centre"), met.alias("met"))
+    spokes = others.where("met").select("doc_id", "centre")
+    links = linked(docs, spokes.select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")), shingles, PERCENT)
     groups = components(stored(links.union(copies.select("doc_id", "original"))))
-    # the centre is done; the others meet if a link could still join two groups
-    rest = members.where(F.col("doc_id") != centre).select("key", "doc_id", "n", "place")
-    more = stored(linked(docs, pairs_apart(rest, groups, PERCENT), shingles, PERCENT))
+    # what is still apart can be linked by changes alike, or where the centre's size kept it from comparison
+    rest = edited_alike(docs, spokes, groups, shingles, PERCENT).union(pairs_apart(others.drop("centre"), groups, PERCENT))
+    more = stored(linked(docs, rest, shingles, PERCENT))
     if not more.isEmpty():
         groups = components(groups.toDF("a", "b").union(more))
     return known.select("doc_id", F.col("n").cast("long").alias("n_shingles")).join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventkeep.llm.common import gather_runs, sliced, split_words
+from eventkeep.llm.common import sliced, split_words
 
 #: A run has so many words, and so many times its period, at least.
 LEAST_WORDS, LEAST_TIMES = 24, 3

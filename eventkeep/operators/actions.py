@@ -31,6 +31,11 @@ SECONDS_PER_DAY = 86_400
 BUCKET_COLUMNS = ["buckets", "user_bucket"]
 
 
+def utc_day(time: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
+
+
 # ---------------------------------------------------------------------------
 # upsert
 
@@ -69,6 +74,23 @@ def superseded_writes(actions: DataFrame) -> DataFrame:
     )
 
 
+def daily_changes(actions: DataFrame) -> DataFrame:
+    """What each UTC day changed in the table: new keys, and keys with other values than at the end of the day before.
+
+    Applied day by day, the changes rebuild the table as of any day's end.
+    Writes that were replaced on their own day leave no trace.
+    """
+    values = ["event_id", "event_type", "device_type"]
+    # With the writes of a key in one place, both steps below do without a further shuffle.
+    writes = actions.select(*ACTION_COLUMNS, utc_day(F.col("write_ts")).alias("day")).repartition(*KEY)
+    daily = latest_by_key(writes, ["day", *KEY], WRITE_COLUMNS).withColumn("_now", F.struct(*values))
+    daily = daily.withColumn("_before", F.lag("_now").over(Window.partitionBy(*KEY).orderBy("day")))
+    return daily.where(~F.col("_now").eqNullSafe(F.col("_before"))).select(
+        "day", *KEY, F.when(F.col("_before").isNull(), "insert").otherwise("update").alias("change"),
+        *values, *[F.col(f"_before.{v}").alias(f"previous_{v}") for v in values],
+    )
+
+
 # ---------------------------------------------------------------------------
 # appends and batches
 
@@ -196,6 +218,25 @@ def user_history(table: DataFrame, user_id: str, limit: int | None = None) -> Da
     return newest_first_positions(rows).select(*LOOKUP_COLUMNS)
 
 
+def histories_of(actions: DataFrame, users: DataFrame) -> DataFrame:
+    """The histories of all ``users`` (user_id) from the appended table, as ``user_history`` gives each.
+
+    Rows of other users are left out before the upsert, so only the histories
+    asked for are shuffled by key. Of a table in bucket folders, only buckets
+    with such users are read, which Spark finds out while it runs. ``users`` may
+    have any number of rows; repeated, null and empty ids add nothing.
+    """
+    users, keys = users.select("user_id").where("user_id != ''").distinct(), ["user_id"]
+    if set(BUCKET_COLUMNS) <= set(actions.columns):
+        # one number unless the table's layout was changed
+        layouts = [r.buckets for r in actions.select("buckets").distinct().collect()]
+        users = users.withColumn("buckets", F.explode(F.array(*map(F.lit, layouts)).cast("array<int>")))
+        users = users.withColumn("user_bucket", user_bucket(F.col("user_id"), F.col("buckets")))
+        keys = [*BUCKET_COLUMNS, *keys]
+    table = upsert_actions(actions.join(users, keys, "left_semi"))
+    return newest_first_positions(table.select(*EVENT_COLUMNS)).select("user_id", "position", *EVENT_COLUMNS[:-1])
+
+
 def _of_keys(actions: DataFrame, keys: DataFrame) -> DataFrame:
     """The writes of a few keys: ``keys`` is limited to the rows of a preview, so it is broadcast."""
     return actions.join(F.broadcast(keys), KEY, "left_semi")

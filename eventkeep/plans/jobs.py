@@ -10,6 +10,7 @@ their input.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
@@ -26,9 +27,12 @@ from eventkeep.sources.events_table import events_as_actions
 from eventkeep.sources.tables import ENVELOPE_COLUMNS, ENVELOPE_DDL, MESSAGE_KEY, distinct_messages, read_table, stream_location
 from eventkeep.streaming import ingest as ing
 from eventkeep.streaming.activity import HourlyActivity, read_hourly_activity
+from eventkeep.streaming.landed import LINES_DDL, LandedLoad, with_landed
 from eventkeep.streaming.reconcile import reconcile
 from eventkeep.streaming.sink import microbatch_sink, read_batches, run_to_end
 
+logger = logging.getLogger(__name__)
+
 MAIN_TOPIC = "events-topic"
 BACKFILL_TOPIC = "events-backfill"
 BATCH_BYTES = 256 << 30
@@ -42,9 +46,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def archive_stream(spark: SparkSession, base_dir: str) -> tuple[str, dict[str, str]]:
-    """Where the topic archive is streamed from, in batches of bounded size."""
-    source, options = stream_location(spark, base_dir, "messages")
+def archive_stream(spark: SparkSession, base_dir: str, name: str = "messages") -> tuple[str, dict[str, str]]:
+    """Where the topic archive (or another table) is streamed from, in batches of bounded size."""
+    source, options = stream_location(spark, base_dir, name)
     return source, options | {"maxBytesPerTrigger": str(BATCH_BYTES)}
 
 
@@ -91,6 +95,33 @@ def delivery_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return topics.delivery_summary(read_table(spark, base_dir, "messages"))
 
 
+def missing_offsets_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The holes in the topic archive, to be fetched from the broker before it drops them."""
+    return topics.missing_offsets(read_table(spark, base_dir, "messages"))
+
+
+def through_broker_job(
+    spark: SparkSession, base_dir: str, servers: str = "localhost:9092", topic: str = MAIN_TOPIC,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Send the archived main topic to a new ``topic`` on a broker and stream that back from its start.
+
+    Without a Kafka connector the new topic is a folder of files. The log says which way was taken.
+    """
+    out = work_dir(spark, "broker")
+    messages = distinct_messages(read_table(spark, base_dir, "messages").where(F.col("topic") == MAIN_TOPIC))
+    payloads = messages.select("value", F.col("partition").alias("_partition"), F.col("offset").alias("_offset"))
+    rows = topics.publish_messages(spark.createDataFrame([], ENVELOPE_DDL), payloads, topic, order=["_partition", "_offset"])
+    fmt, target = "parquet", os.path.join(out, "topic")
+    if topics.kafka_installed(spark):
+        # the broker's topic may have any number of partitions, so the producer picks them
+        fmt, target, rows = "kafka", servers, rows.withColumn("partition", F.lit(None).cast("int"))
+    logger.info("topic %s goes through %s at %s", topic, fmt, target)
+    topics.append_to_topic(rows, target, fmt, options)
+    microbatch_sink(topics.scan_topic(spark, target, topic, fmt, options), os.path.join(out, "rows"), os.path.join(out, "checkpoint"))
+    return read_batches(spark, os.path.join(out, "rows"), ENVELOPE_DDL).select(*ENVELOPE_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # codec
 
@@ -244,6 +275,18 @@ def reconcile_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconcile(messages, schemas, table, quarantine)
 
 
+def load_landed_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the landed lines in and write the action table merged with them to a new location."""
+    out = work_dir(spark, "landed")
+    source, options = archive_stream(spark, base_dir, "raw_events")
+    lines = spark.readStream.schema(LINES_DDL).options(**options).parquet(source)
+    load = LandedLoad(*[os.path.join(out, x) for x in ("lines", "quarantine", "checkpoint")])
+    run_to_end(lines, load, load.checkpoint)
+    path = os.path.join(out, "table")
+    act.cluster_by_user(with_landed(_action_log(spark, base_dir), spark, load.landed), path)
+    return spark.read.parquet(path).select(*EVENT_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # keyed action table
 
@@ -309,6 +352,20 @@ def superseded_writes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return act.superseded_writes(_action_log(spark, base_dir))
 
 
+def affected_user_histories_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole histories of all users with records that failed validation."""
+    _, failed = validate.split_valid(validate.conform_typed_events(read_table(spark, base_dir, "event_records")))
+    return act.histories_of(_action_log(spark, base_dir), failed)
+
+
+def daily_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the action table's changes with a folder for each day, and read them all."""
+    path = os.path.join(work_dir(spark, "changes"), "days")
+    changes = act.daily_changes(_action_log(spark, base_dir))
+    changes.repartitionByRange("day", *act.KEY).write.partitionBy("day").parquet(path)
+    return spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
+
+
 def user_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every user's visits, as read from the appended action table through the upsert."""
     return user_sessions(act.upsert_actions(_action_log(spark, base_dir)))

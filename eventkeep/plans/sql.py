@@ -217,3 +217,59 @@ numbered AS (
 SELECT user_id, min(event_timestamp) AS session_start, max(event_timestamp) AS session_end, count(*) AS actions
 FROM numbered GROUP BY user_id, session
 """
+
+# The histories of all users with a record that lacks a field.
+AFFECTED_USER_HISTORIES = f"""
+SELECT user_id, position, event_timestamp, event_id, event_type, device_type
+FROM ({USER_POSITIONS})
+WHERE user_id <> '' AND user_id IN (
+    SELECT user_id FROM event_records
+    WHERE event_timestamp IS NULL OR event_id IS NULL OR event_type IS NULL OR device_type IS NULL)
+"""
+
+# Neighbouring offsets of a topic partition that lie more than one apart.
+MISSING_OFFSETS = """
+WITH present AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM messages),
+pairs AS (
+    SELECT *, lead("offset") OVER later AS next_offset, lead(timestamp) OVER later AS after_ts
+    FROM present WINDOW later AS (PARTITION BY topic, partition ORDER BY "offset"))
+SELECT topic, partition, "offset" + 1 AS first_missing, next_offset - 1 AS last_missing,
+       timestamp AS before_ts, after_ts
+FROM pairs WHERE next_offset > "offset" + 1
+"""
+
+# The last write of each key on each day, if its values differ from those of the key's day before.
+DAILY_CHANGES = """
+WITH days AS (
+    SELECT *, CAST(to_timestamp(floor(epoch_us(write_ts) / 1000000)) AT TIME ZONE 'UTC' AS DATE) AS day
+    FROM (SELECT DISTINCT * FROM action_log)),
+ends AS (
+    SELECT * FROM days
+    QUALIFY row_number() OVER (PARTITION BY day, user_id, event_timestamp
+                               ORDER BY write_ts DESC, write_partition DESC, write_offset DESC) = 1),
+pairs AS (
+    SELECT *, lag(event_id) OVER earlier AS previous_event_id, lag(event_type) OVER earlier AS previous_event_type,
+           lag(device_type) OVER earlier AS previous_device_type
+    FROM ends WINDOW earlier AS (PARTITION BY user_id, event_timestamp ORDER BY day))
+SELECT day, user_id, event_timestamp, CASE WHEN previous_event_id IS NULL THEN 'insert' ELSE 'update' END AS change,
+       event_id, event_type, device_type, previous_event_id, previous_event_type, previous_device_type
+FROM pairs
+WHERE previous_event_id IS NULL
+   OR (event_id, event_type, device_type) <> (previous_event_id, previous_event_type, previous_device_type)
+"""
+
+# The action table with all valid landed lines written after it, in order of file and line.
+WITH_LANDED_LINES = f"""
+WITH writes AS (
+    SELECT event_timestamp, event_id, event_type, device_type, user_id, 0 AS landed,
+           write_ts, write_partition, write_offset, '' AS source_file, 0 AS line_no
+    FROM action_log
+    UNION ALL
+    SELECT event_timestamp, event_id, event_type, device_type, user_id, 1, NULL, NULL, NULL, source_file, line_no
+    FROM ({LANDED_RECORDS_FLAGGED}) WHERE valid)
+SELECT event_timestamp, event_id, event_type, device_type, user_id
+FROM writes
+QUALIFY row_number() OVER (
+    PARTITION BY user_id, event_timestamp
+    ORDER BY landed DESC, write_ts DESC, write_partition DESC, write_offset DESC, source_file DESC, line_no DESC) = 1
+"""

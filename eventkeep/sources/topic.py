@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from eventkeep.functions.positions import positions_within
 from eventkeep.sources.tables import ENVELOPE_COLUMNS, ENVELOPE_DDL, MESSAGE_KEY, distinct_messages, path_exists
@@ -138,6 +139,30 @@ def published(rows: DataFrame, topic_dir: str, fmt: str = "parquet", options: di
     return new.select(*ENVELOPE_COLUMNS)
 
 
+def kafka_installed(spark: SparkSession) -> bool:
+    """Whether this session has Spark's Kafka connector."""
+    loader = spark._jvm.java.lang.Thread.currentThread().getContextClassLoader()
+    return loader.getResource("org/apache/spark/sql/kafka010/KafkaSourceProvider.class") is not None
+
+
+def missing_offsets(messages: DataFrame, slice_offsets: int = 1 << 20) -> DataFrame:
+    """Runs of offsets that no message has between the first and the last of its topic partition.
+
+    A topic has few partitions, so each is cut into slices of ``slice_offsets``
+    offsets. Holes are found between neighbours within a slice, and then between
+    the last message of one slice and the first of the next.
+    """
+    place, message = ["topic", "partition"], F.struct("offset", "timestamp")
+    sliced = messages.select(*place, message.alias("at"), F.floor(F.col("offset") / slice_offsets).alias("slice"))
+    within = sliced.select(*place, "at", F.lag("at").over(Window.partitionBy(*place, "slice").orderBy("at")).alias("before"))
+    ends = sliced.groupBy(*place, "slice").agg(F.min("at").alias("at"), F.max("at").alias("last"))
+    across = ends.select(*place, "at", F.lag("last").over(Window.partitionBy(*place).orderBy("slice")).alias("before"))
+    return within.unionByName(across).where("at.offset > before.offset + 1").select(
+        *place, F.expr("before.offset + 1").alias("first_missing"), F.expr("at.offset - 1").alias("last_missing"),
+        F.col("before.timestamp").alias("before_ts"), F.col("at.timestamp").alias("after_ts"),
+    )
+
+
 def delivery_summary(messages: DataFrame) -> DataFrame:
     """Per topic partition: distinct messages and the first and last offset.
 

@@ -37,11 +37,12 @@ from eventkeep.operators.actions import (
     messages_as_actions,
     of_user,
     user_bucket,
+    utc_day,
 )
 from eventkeep.operators.codec import DEFAULT_SUBJECT, compatible_layouts, reader_fields, writer_layouts
 from eventkeep.sources.tables import ENVELOPE_COLUMNS, MESSAGE_KEY, distinct_messages, path_exists
 from eventkeep.sources.topic import scan_topic
-from eventkeep.streaming.sink import batch_name, replace_part, run_to_end
+from eventkeep.streaming.sink import FOLDED, batch_name, folds, replace_part, run_to_end
 from eventkeep.streaming.store import write_newest
 
 EMPTY_USER_ID = "empty_user_id"
@@ -55,9 +56,14 @@ QUARANTINE_DDL = (
 FOLDER_FORMATS = ("parquet", "orc", "json", "avro")
 
 
-def utc_day(time: Column) -> Column:
-    """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+def write_clustered(
+    rows: DataFrame, table: str, name: str, buckets: int, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> None:
+    """Write a part of the keyed folder table, each user's rows together and newest first."""
+    order = [F.col("user_bucket"), F.col("user_id"), F.col("event_timestamp").desc()]
+    rows = rows.withColumns({"buckets": F.lit(buckets), "user_bucket": user_bucket(F.col("user_id"), buckets)})
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    replace_part(rows, table, name, BUCKET_COLUMNS, fmt, options)
 
 
 class Ingest:
@@ -113,11 +119,7 @@ class Ingest:
         if self.sink_format not in FOLDER_FORMATS:
             write_newest(rows, self.table, name, self.sink_format, self.sink_options)
             return
-        order = [F.col("user_bucket"), F.col("user_id"), F.col("event_timestamp").desc()]
-        bucket = user_bucket(F.col("user_id"), self.buckets)
-        rows = rows.withColumns({"buckets": F.lit(self.buckets), "user_bucket": bucket})
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        replace_part(rows, self.table, name, BUCKET_COLUMNS, self.sink_format, self.sink_options)
+        write_clustered(rows, self.table, name, self.buckets, self.sink_format, self.sink_options)
 
     def write_rejects(self, decoded: DataFrame, name: str) -> None:
         spark = decoded.sparkSession
@@ -181,6 +183,21 @@ def ingest_events(
     return run_to_end(stream, handler, checkpoint, available_now)
 
 
+def stored_actions(spark: SparkSession, table: str, columns: list[Field], fmt: str = "parquet") -> DataFrame:
+    """The rows in the current files of the keyed folder table, with the columns of its folders."""
+    shown, hidden = folds(spark, table)
+    fields = ", ".join(f"`{f.name}` {f.spark_type}" for f in columns)
+    layout = "write_ts timestamp, write_partition int, write_offset bigint, batch string, buckets int, user_bucket int"
+    stored = spark.read.format(fmt).schema(f"{fields}, {layout}").load(table)
+    part = F.col("batch")
+    return stored.where(~part.isin(hidden) & (part.isin(shown) | ~part.startswith(FOLDED))) if shown else stored
+
+
+def stored_values(columns: list[Field]) -> list[Column]:
+    """``columns`` as stored, with the default where a file is older than the column."""
+    return [F.coalesce(f.name, F.lit(f.default).cast(f.spark_type)).alias(f.name) for f in columns]
+
+
 def read_keyed_table(
     spark: SparkSession, table: str, columns: list[Field], user_id: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
@@ -189,13 +206,10 @@ def read_keyed_table(
     Rows stored before a column was added have its default, and narrower numbers
     are widened. With ``user_id`` only that user's bucket is read.
     """
-    fields = ", ".join(f"`{f.name}` {f.spark_type}" for f in columns)
-    layout = "write_ts timestamp, write_partition int, write_offset bigint, batch string, buckets int, user_bucket int"
-    stored = spark.read.format(fmt).schema(f"{fields}, {layout}").load(table)
+    stored = stored_actions(spark, table, columns, fmt)
     if user_id is not None:
         stored = of_user(stored, user_id)
-    values = [F.coalesce(f.name, F.lit(f.default).cast(f.spark_type)).alias(f.name) for f in columns]
-    latest = latest_by_key(stored.select(*values, *WRITE_COLUMNS), KEY, WRITE_COLUMNS)
+    latest = latest_by_key(stored.select(*stored_values(columns), *WRITE_COLUMNS), KEY, WRITE_COLUMNS)
     return latest.select(*[f.name for f in columns], *WRITE_COLUMNS)
 
 

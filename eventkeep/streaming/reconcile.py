@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventkeep.operators.actions import KEY, WRITE_COLUMNS
+from eventkeep.operators.actions import KEY, WRITE_COLUMNS, utc_day
 from eventkeep.operators.codec import DEFAULT_SUBJECT, decode_to_latest, reader_fields
 from eventkeep.sources.tables import MESSAGE_KEY, distinct_messages
-from eventkeep.streaming.ingest import read_keyed_table, read_quarantine, utc_day
+from eventkeep.streaming.ingest import read_keyed_table, read_quarantine
 
 OUTCOMES = ["stored", "superseded", "rejected", "missing"]
 

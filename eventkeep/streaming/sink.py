@@ -16,6 +16,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from eventkeep.sources.tables import path_exists
+
+#: How the names of parts begin that hold several earlier parts folded together.
+FOLDED = "folded-"
+FOLD_LOG_DDL = "part string, folded array<string>"
+
 
 def run_key(spark: SparkSession, checkpoint: str) -> str:
     """The id that Spark stored in the checkpoint when its query first started.
@@ -44,6 +50,22 @@ def replace_part(
     writer.save(os.path.join(table, f"batch={name}"))
 
 
+def fold_log(table: str) -> str:
+    """Where a folder table keeps what was folded into which part; readers of the table pass over it."""
+    return os.path.join(table, "_folds")
+
+
+def folds(spark: SparkSession, table: str) -> tuple[set[str], set[str]]:
+    """Names of the finished folded parts, and of the parts that they replace.
+
+    To be read before the table's files are listed: what a later folding replaces is still there then.
+    """
+    if not path_exists(spark, fold_log(table)):
+        return set(), set()
+    lines = spark.read.schema(FOLD_LOG_DDL).json(fold_log(table)).collect()
+    return {x.part for x in lines}, {name for x in lines for name in x.folded}
+
+
 def replace_batch(df: DataFrame, table: str, checkpoint: str, batch_id: int) -> None:
     """Write a micro-batch to its own folder, replacing an earlier attempt of it."""
     replace_part(df, table, batch_name(df.sparkSession, checkpoint, batch_id))

@@ -113,17 +113,20 @@ def differing(left: str, right: str, salt: int) -> Column:
     return F.flatten(bound(side, lambda side: F.zip_with(parts(F.col(left), side), parts(F.col(right), side), tried)))
 
 
-def likeness(pairs: DataFrame, keys: list[str], left: str, right: str) -> DataFrame:
-    """``keys`` and ``near``: the share of passages that two texts have in common; 1 for two texts without any.
+def common_share(left: str, right: str, salt: int = 0) -> Column:
+    """The share of passages that two texts have in common; 1 for two texts without any, null if the tables don't tell.
 
-    It follows from how many digests differ. Pairs whose tables don't tell are
-    tried again with larger ones.
+    It follows from how many digests differ.
     """
     total = F.size(left) + F.size(right)
-    done, salt = None, 0
+    return bound(F.array_size(differing(left, right, salt)), lambda n: F.when(total == 0, 1.0).otherwise((total - n) / (total + n)))
+
+
+def likeness(pairs: DataFrame, keys: list[str], left: str, right: str, salt: int = 0) -> DataFrame:
+    """``keys`` and ``near``, the common share. Pairs whose tables don't tell are tried again with larger ones."""
+    done = None
     while True:
-        near = bound(F.array_size(differing(left, right, salt)), lambda n: F.when(total == 0, 1.0).otherwise((total - n) / (total + n)))
-        tried = stored(pairs.select(*keys, near.alias("near")))
+        tried = stored(pairs.select(*keys, common_share(left, right, salt).alias("near")))
         found = tried.where("near is not null")
         done = found if done is None else done.unionByName(found)
         failed = tried.where("near is null").select(*keys)
@@ -137,19 +140,30 @@ def shown(digests: str) -> Column:
     return F.array_join(F.transform(F.flatten(sketch(F.col(digests), F.lit(SIDE))), lambda c: F.lpad(F.hex(c), 16, "0")), "")
 
 
-def followers(ids: DataFrame) -> DataFrame:
-    """doc_id and next_id, the next smaller one; the smallest is followed by the largest.
+def with_next(docs: DataFrame) -> DataFrame:
+    """doc_id, text and passages (own) of each document, and next, the text and passages of the one with the next smaller id.
 
-    Ids are ranged over partitions, so that no task sorts all of them.
+    The smallest id is followed by the largest. Documents are dealt by ranges of
+    ids, and the first of each range also goes to the range before it, so that
+    each finds its follower where it is and texts are shuffled only once.
     """
-    spark = ids.sparkSession
-    ranged = stored(ids.distinct().repartitionByRange(partitions(spark), F.desc("doc_id")).withColumn("part", F.spark_partition_id()))
-    # One row for each partition reaches the driver.
-    firsts = sorted((r["part"], r["first"]) for r in ranged.groupBy("part").agg(F.max("doc_id").alias("first")).collect())
-    after = [(part, firsts[(i + 1) % len(firsts)][1]) for i, (part, _) in enumerate(firsts)]
-    within = F.lead("doc_id").over(Window.partitionBy("part").orderBy(F.desc("doc_id")))
-    edges = F.broadcast(spark.createDataFrame(after, "part int, edge long"))
-    return ranged.withColumn("next", within).join(edges, "part").select("doc_id", F.coalesce("next", "edge").alias("next_id"))
+    texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    ranges = 4 * partitions(docs.sparkSession)
+    cuts = F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 100 * ranges)
+    # One id for each range reaches the driver.
+    found = texts.agg(F.max("doc_id").alias("largest"), cuts.alias("cuts")).first()
+    firsts = sorted({found["largest"] or 0, *(found["cuts"] or [])}, reverse=True)
+    first, document = F.lit(firsts).cast("array<long>"), F.col("doc_id")
+    part = F.size(F.filter(first, lambda f: f >= document)) - 1
+    place = lambda part, guest: F.struct(F.pmod(part, F.lit(len(firsts))).alias("part"), F.lit(guest).alias("guest"))
+    places = F.when(F.array_contains(first, document), F.array(place(part, False), place(part - 1, True))).otherwise(F.array(place(part, False)))
+    dealt = texts.select("doc_id", "text", F.inline(places)).repartition(len(firsts), "part")
+    order = ["guest", F.desc("doc_id")]
+    row = F.struct("guest", "doc_id")
+    repeated = row.eqNullSafe(F.lag(row).over(Window.partitionBy("part").orderBy(*order, "text")))
+    once = dealt.withColumn("repeated", repeated).where("not repeated").withColumn("own", passages(F.col("text")))
+    following = F.lead(F.struct("text", "own")).over(Window.partitionBy("part").orderBy(*order))
+    return once.withColumn("next", following).where("not guest").select("doc_id", "text", "own", "next")
 
 
 def with_edits(docs: DataFrame) -> DataFrame:
@@ -159,25 +173,31 @@ def with_edits(docs: DataFrame) -> DataFrame:
     document. A null text is empty; rows without a doc_id are left out, and of
     rows with the same one, that with the smallest text counts.
     """
-    texts = docs.where("doc_id is not null").groupBy("doc_id").agg(F.coalesce(F.min("text"), F.lit("")).alias("text"))
     third = F.floor(F.col("n_chars") / 3).cast("int")
-    heads = texts.join(followers(docs.where("doc_id is not null").select("doc_id")), "doc_id").withColumn("n_chars", F.length("text"))
-    heads = heads.select("doc_id", "next_id", "n_chars", passages(F.col("text")).alias("own"), F.left("text", F.col("n_chars") - third).alias("head"))
-    following = texts.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"))
-    edited = heads.join(following, "next_id").withColumn("edited_text", F.concat("head", F.left("next_text", third)))
+    texts = with_next(docs).withColumn("n_chars", F.length("text"))
+    edited = texts.withColumn("edited_text", F.concat(F.left("text", F.col("n_chars") - third), F.left("next.text", third)))
     return edited.select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"),
-        "own", passages(F.col("edited_text")).alias("edited"), passages(F.col("next_text")).alias("next"),
+        "own", passages(F.col("edited_text")).alias("edited"), F.col("next.own").alias("next"),
     )
 
 
 def fingerprinted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document and its edited text, and how alike they and the next document are."""
-    texts = stored(with_edits(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")))
+    texts = with_edits(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
+    results = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint"]
+    compared = texts.withColumns({
+        "fingerprint": shown("own"), "edited_fingerprint": shown("edited"),
+        "near_edited": common_share("own", "edited"), "near_next": common_share("own", "next"),
+    })
+    # Passages are only kept where larger tables are needed.
+    unclear = F.col("near_edited").isNull() | F.col("near_next").isNull()
+    first = stored(compared.select(*results, "near_edited", "near_next", *(F.when(unclear, F.col(c)).alias(c) for c in ("own", "edited", "next"))))
+    again = first.where("own is not null")
+    if again.isEmpty():
+        return first.drop("own", "edited", "next")
     kinds = F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), F.col(k).alias("other")) for k in ("edited", "next"))))
-    pairs = texts.select("doc_id", "own", kinds.alias("pair")).select("doc_id", "own", "pair.*")
-    near = likeness(pairs, ["doc_id", "kind"], "own", "other")
-    of = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("near"))).alias(f"near_{kind}")
-    return texts.join(near.groupBy("doc_id").agg(of("edited"), of("next")), "doc_id").select(
-        "doc_id", "n_chars", "edited_sha256", shown("own").alias("fingerprint"), shown("edited").alias("edited_fingerprint"), "near_edited", "near_next"
-    )
+    near = likeness(again.select("doc_id", "own", kinds.alias("pair")).select("doc_id", "own", "pair.*"), ["doc_id", "kind"], "own", "other", TRIES)
+    of = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("near"))).alias(f"larger_{kind}")
+    larger = near.groupBy("doc_id").agg(of("edited"), of("next"))
+    return first.join(larger, "doc_id", "left").select(*results, *(F.coalesce(f"near_{k}", f"larger_{k}").alias(f"near_{k}") for k in ("edited", "next")))

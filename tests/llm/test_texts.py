@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import math
 import random
@@ -160,3 +161,18 @@ def test_short_texts_and_long_lines_are_like_their_edited_texts(spark, tmp_path)
     rows = fingerprints.fingerprinted_documents(spark, str(tmp_path)).collect()
     assert len(rows) == len(texts)
     assert all(r["near_edited"] > 0.25 and r["near_next"] < 0.05 for r in rows)
+
+
+def test_edited_texts_end_with_the_start_of_the_next_document(spark):
+    draw = random.Random(5)
+    texts = {i: "".join(draw.choices("ab é漢\n", k=draw.randrange(40))) for i in draw.sample(range(-500, 500), 150)}
+    # rows without an id, and repeated ids of which the smallest text counts
+    rows = [*texts.items(), (None, "x"), *((i, texts[i] + "z") for i in list(texts)[:40]), *list(texts.items())[:40]]
+    ids = sorted(texts, reverse=True)
+    want = {}
+    for i, after in zip(ids, [*ids[1:], ids[0]]):
+        third = len(texts[i]) // 3
+        edited = texts[i][: len(texts[i]) - third] + texts[after][:third]
+        want[i] = (len(texts[i]), hashlib.sha256(edited.encode()).hexdigest(), len(cut_passages(texts[after])) if texts[after] else 0)
+    got = fingerprints.with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(want) and {r["doc_id"]: (r["n_chars"], r["edited_sha256"], len(r["next"])) for r in got} == want

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from eventkeep.llm.common import stored
 
 DAMPING = 0.85
-#: After so many rounds under 15 % of the rank is still on its way.
-ROUNDS = 12
+#: Rank is passed on until less than this share of it is still on its way.
+TOLERANCE = 1e-4
 LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
 
@@ -65,13 +65,15 @@ def longest_rule(rules: tuple[Rule, ...]) -> Column:
 def host_links(pages: DataFrame) -> DataFrame:
     """source, target and weight: links in the html of ``pages`` (host, html), and each host with its parent domain.
 
-    The parent domain is joined in both directions, as one owner has both.
+    The parent domain is joined in both directions, as one owner has both. It
+    must be a host of its own, with pages or linked to: public suffixes such as
+    ``co.uk`` are not, and have many owners below them.
     """
     linked = pages.select(F.col("host").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1))).alias("target"))
     linked = linked.withColumn("target", lower_ascii(F.col("target"))).groupBy("source", "target").agg(F.count("*").alias("weight"))
     hosts = pages.select("host").union(linked.select("target")).distinct()
     parent = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
-    up = hosts.select(F.col("host").alias("source"), parent.alias("target"), F.lit(1).alias("weight")).where("target != ''")
+    up = hosts.select(F.col("host").alias("source"), parent.alias("target"), F.lit(1).alias("weight")).join(hosts.withColumnRenamed("host", "target"), "target", "left_semi").select("source", "target", "weight")
     down = up.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
     links = linked.union(up).union(down).where("source != target and source != '' and target != ''")
     return links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
@@ -80,8 +82,9 @@ def host_links(pages: DataFrame) -> DataFrame:
 def ranked_hosts(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """host, trust and distrust, from ``links`` and ``seeds`` (host, trust, distrust).
 
-    Each kind of rank starts at its seeds and sums to 1 at most. Hosts that no
-    rank reaches are left out; without seeds the result is empty.
+    Each kind of rank starts at its seeds and sums to 1 at most. In each round a
+    host keeps a part of what has just reached it and passes the rest on. Hosts
+    that no rank reaches are left out; without seeds the result is empty.
     """
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
     both = links.withColumn("kind", F.lit("trust")).unionByName(back.withColumn("kind", F.lit("distrust")))
@@ -90,12 +93,13 @@ def ranked_hosts(links: DataFrame, seeds: DataFrame) -> DataFrame:
     start = seeds.unpivot("host", ["trust", "distrust"], "kind", "rank").where("rank > 0")
     total = start.groupBy("kind").agg(F.sum("rank").alias("total"))
     start = stored(start.join(total, "kind").select("kind", "host", (F.col("rank") / F.col("total")).alias("rank")))
-    rank = start
-    for _ in range(ROUNDS):
-        moved = rank.withColumnRenamed("host", "source").join(moves, ["kind", "source"])
-        moved = moved.select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
-        kept = start.withColumn("rank", F.col("rank") * (1 - DAMPING))
-        rank = stored(moved.unionByName(kept).groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
+    rank = start.select("kind", "host", (F.col("rank") * (1 - DAMPING)).alias("rank"), F.col("rank").alias("moving"))
+    while (rank.agg(F.sum("moving")).first()[0] or 0) > TOLERANCE:
+        moved = rank.where("moving > 0").withColumnRenamed("host", "source").join(moves, ["kind", "source"])
+        moved = moved.groupBy("kind", F.col("target").alias("host")).agg(F.sum(F.col("moving") * F.col("share")).alias("moving"))
+        moved = moved.select("kind", "host", (F.col("moving") * (1 - DAMPING)).alias("rank"), "moving")
+        kept = rank.withColumn("moving", F.lit(0.0))
+        rank = stored(kept.unionByName(moved).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("moving").alias("moving")))
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)).alias(kind)
     return rank.groupBy("host").agg(of("trust"), of("distrust"))
 

@@ -146,3 +146,26 @@ def test_rules_decide_before_links_do(spark):
     assert [got[i]["rule"] for i in range(1, 12)] == rules
     assert [got[i]["verdict"] for i in range(1, 12)] == ["allow", "block", "allow", "allow", "block", "allow", "block", "block", "allow", "allow", "block"]
     assert (got[1]["host"], got[1]["path"], got[10]["host"], got[11]["path"]) == ("www.example.com", "/en/x", "", "")
+
+
+def test_ranks_equal_those_of_a_plain_model_and_reach_far_hosts(spark):
+    # made-up hosts: a chain whose last one is blocked, and two owners below one public suffix
+    chain = [f"h{i}.org" for i in range(20)] + ["end.net"]
+    pages = [(i, f"http://{host}/es/", f'<a href="http://{chain[i + 1]}/">' if i < 20 else "") for i, host in enumerate(chain)]
+    pages += [(30, "http://spam.co.uk/", '<a href="http://end.net/">'), (31, "http://honest.co.uk/", ""), (32, "http://shop.honest.co.uk/", "")]
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r["page_id"]: r for r in url_trust.judge(pages).collect()}
+    assert all(got[i]["verdict"] == "block" for i in [*range(21), 30])
+    assert got[31]["verdict"] == got[32]["verdict"] == "allow"
+
+    links = [(a, b, w) for i, a in enumerate("abcdef") for j, (b, w) in enumerate(zip("bcdefa", (1, 2, 3, 1, 2, 3))) if a != b and (i + j) % 2 == 0]
+    seeds = [("a", 3.0, 0.0), ("b", 1.0, 1.0), ("e", 0.0, 2.0)]
+    ranks = url_trust.ranked_hosts(spark.createDataFrame(links, "source string, target string, weight long"), spark.createDataFrame(seeds, "host string, trust double, distrust double"))
+    ranks = {r["host"]: r for r in ranks.collect()}
+    for kind, place, edges in (("trust", 1, links), ("distrust", 2, [(b, a, w) for a, b, w in links])):
+        start = {s[0]: s[place] / sum(x[place] for x in seeds) for s in seeds}
+        want = dict(start)
+        for _ in range(300):
+            out = {h: sum(w for a, _, w in edges if a == h) for h in "abcdef"}
+            want = {h: 0.15 * start.get(h, 0) + 0.85 * sum(want.get(a, 0) * w / out[a] for a, b, w in edges if b == h) for h in "abcdef"}
+        assert all(abs(want[h] - (ranks[h][kind] if h in ranks else 0)) < 1e-3 for h in "abcdef")

@@ -1,42 +1,49 @@
 """Scoring texts by a context-tree-weighted model of their bytes.
 
 A text is its words in lower case and an end sign. Every byte is eight binary
-decisions. For each decision there is a Krichevsky-Trofimov estimate after the
-last two bytes, the last three and so on up to DEPTH; context tree weighting
-mixes them by how well each depth has explained the training texts. The counts
-come from the whole corpus. Texts are dealt to slices, and each slice fetches
+decisions. For each decision there is a Krichevsky-Trofimov estimate without
+context, after the last byte, the last two and so on up to DEPTH; context tree
+weighting mixes them by how well each depth has explained the training texts.
+The counts come from the whole corpus. The tree is summed up level by level and
+then read from its root down. Texts are dealt to slices, and each slice fetches
 what it needs of the model by joins, so no task holds all of it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkeep.llm.common import gather_runs, partitions, sliced, split_words, stored
+from eventkeep.llm.common import SLICE_BYTES, gather_runs, partitions, sliced, split_words, stored
 from eventkeep.llm.toxicity import fold
 
 WORD, BYTE = 0, 1
-#: Context bytes of a decision: at least ROOT, by which the trees are dealt to tasks, and at most DEPTH.
-ROOT, DEPTH = 2, 5
+#: The most context bytes of a decision. Contexts of ROOT bytes and more are worked on in tasks that each get all that
+#: ends in the same ROOT bytes: at most 256 ** (DEPTH - ROOT + 1) counts. Shorter ones are Spark aggregates of these.
+ROOT, DEPTH = 3, 5
+#: Text in a slice. The larger the slices, the fewer of them need the same part of the model.
+SLICE_TEXT = 24 << 20
 #: Stands for the end of a text; words have no white space.
 END = "\n"
 
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
+def log_gamma(x: np.ndarray | Column, log: Callable) -> np.ndarray | Column:
     """The logarithm of the gamma function for numbers above 0, by Stirling's series."""
     y = x + 6
-    series = (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
-    return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
+    series = (y - 0.5) * log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
+    return series - log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
 
 
-def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+def log_estimate(zeros: np.ndarray | Column, ones: np.ndarray | Column, log: Callable = np.log) -> np.ndarray | Column:
     """The Krichevsky-Trofimov probability of a sequence with so many zeros and ones, as a logarithm."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1)
+    return log_gamma(zeros + 0.5, log) + log_gamma(ones + 0.5, log) - float(np.log(np.pi)) - log_gamma(zeros + ones + 1, log)
 
 
 def coded(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, pa.DictionaryArray, np.ndarray]:
@@ -64,46 +71,128 @@ def coded(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, pa.Dictionar
     return tokens, counts, pa.array(keys[told]).dictionary_encode(), np.diff(ends, prepend=0) - DEPTH
 
 
-def log_chances(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """log10 of each key's byte given its context, learnt from ``counts``, the times each distinct key occurs.
+class Level(NamedTuple):
+    """The nodes of one depth for one of the eight decisions.
+
+    A node's name holds its context and, in the lowest byte, a one followed by
+    the bits decided so far. ``at`` is the node of each key, ``mixed`` the log
+    probability of what followed by this and all deeper levels, and ``weight``
+    the share that the node's own estimate has in it.
+    """
+
+    at: np.ndarray
+    name: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    mixed: np.ndarray
+    weight: np.ndarray
+
+
+def levels(keys: np.ndarray, counts: np.ndarray, bit: int) -> list[Level]:
+    """The levels from ROOT to DEPTH, from the times that each distinct key occurs."""
+    found: list[Level] = []
+    ones = counts * (keys >> 7 - bit & 1)
+    decided = 1 << bit | (keys & 255) >> 8 - bit
+    for depth in range(DEPTH, ROOT - 1, -1):
+        name, at = np.unique((keys >> 8 & (1 << 8 * depth) - 1) << 8 | decided, return_inverse=True)
+        one = np.bincount(at, ones, len(name))
+        zero = np.bincount(at, counts, len(name)) - one
+        mixed, weight = log_estimate(zero, one), np.ones(len(name))
+        if found:
+            own, parent = mixed, np.zeros(len(found[0].name), "i8")
+            parent[found[0].at] = at
+            mixed = np.logaddexp(own, np.bincount(parent, found[0].mixed, len(name))) - np.log(2)
+            weight = np.exp(own - np.log(2) - mixed)
+        found.insert(0, Level(at, name, zero, one, mixed, weight))
+    return found
+
+
+def summed_level(deeper: DataFrame, depth: int) -> DataFrame:
+    """The nodes of ``depth`` from those one byte deeper: node, zeros, ones, mixed and weight."""
+    node = F.col("node").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)).alias("node")
+    sums = deeper.groupBy(node).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below"))
+    own = sums.withColumn("own", log_estimate(F.col("zeros"), F.col("ones"), F.log))
+    larger = F.greatest("own", "below") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("below"))))
+    mixed = own.withColumn("mixed", larger - float(np.log(2)))
+    return mixed.select("node", "zeros", "ones", "mixed", F.exp(F.col("own") - float(np.log(2)) - F.col("mixed")).alias("weight"))
+
+
+def read_down(level: DataFrame, above: DataFrame | None, depth: int) -> DataFrame:
+    """What the levels down to ``depth`` say of a one at each node, given the same of those ``above``.
+
+    With the chance c by all deeper levels, that of a one is ``settled`` +
+    ``open`` * c. Where nothing deeper is known it is ``alone``.
+    """
+    if above is None:
+        rows = level.withColumns({"settled": F.lit(0.0), "open": F.lit(1.0), "alone": F.lit(0.5)})
+    else:
+        parent = F.col("node").bitwiseAND(F.lit((1 << 8 * depth) - 1))
+        rows = level.withColumn("parent", parent).join(above.withColumnRenamed("node", "parent"), "parent")
+    total, share = F.col("zeros") + F.col("ones"), F.col("open") * (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
+    seen = lambda value, other: F.when(total > 0, value).otherwise(other)
+    return rows.select(
+        "node",
+        seen(F.col("settled") + F.col("weight") * share, F.col("alone")).alias("settled"),
+        seen(F.col("open") * (1 - F.col("weight")), F.lit(0.0)).alias("open"),
+        seen(F.col("settled") + share, F.col("alone")).alias("alone"),
+    )
+
+
+def log_chances(keys: np.ndarray, counts: np.ndarray, above: pd.DataFrame) -> np.ndarray:
+    """log10 of each key's byte given its context.
 
-    A context that never occurred takes the estimate of the longest one that did.
+    ``above`` tells for each node of depth ROOT what the shorter contexts say. A
+    context that never occurred takes the estimate of the longest one that did.
     """
+    above = above.sort_values("node")
     total = np.zeros(len(keys))
     for bit in range(8):
-        low = np.uint64(7 - bit)
-        one = (keys >> low & np.uint64(1)).astype(bool)
-        nodes = []
-        for depth in range(ROOT, DEPTH + 1):
-            # A node: the context of this depth and the bits of the byte so far, which low + 1 zeros follow.
-            node = keys & np.uint64((1 << 8 * (depth + 1)) - 1) & ~np.uint64((2 << int(low)) - 1)
-            name, at = np.unique(node, return_inverse=True)
-            ones = np.bincount(at, counts * one, len(name))
-            nodes.append((at, np.bincount(at, counts, len(name)) - ones, ones))
-        mixed, weights = None, []
-        for depth in range(len(nodes) - 1, -1, -1):
-            at, zeros, ones = nodes[depth]
-            own = log_estimate(zeros, ones)
-            if mixed is None:
-                mixed = own
-                weights.append(np.ones(len(own)))
-                continue
-            child = nodes[depth + 1][0]
-            parent = np.zeros(len(mixed), "i8")
-            parent[child] = at
-            deeper = np.bincount(parent, mixed, len(own))
-            mixed = np.logaddexp(own, deeper) - np.log(2)
-            weights.append(np.exp(own - np.log(2) - mixed))
-        chance = None
-        for (at, zeros, ones), weight in zip(reversed(nodes), weights):
-            estimate = ((np.where(one, ones[at], zeros[at])) + 0.5) / (zeros + ones + 1)[at]
-            seen = (zeros + ones)[at] > 0
-            chance = estimate if chance is None else np.where(below, weight[at] * estimate + (1 - weight[at]) * chance, estimate)
-            below = seen
-        total += np.log10(chance)
+        found = levels(keys, counts, bit)
+        chance = np.full(len(keys), 0.5)
+        below = np.zeros(len(keys), bool)
+        for level in reversed(found):
+            times, weight = (level.zeros + level.ones)[level.at], level.weight[level.at]
+            estimate = (level.ones[level.at] + 0.5) / (times + 1)
+            chance = np.where(below, weight * estimate + (1 - weight) * chance, estimate)
+            below = times > 0
+        place = np.searchsorted(above["node"].to_numpy(), found[0].name)[found[0].at]
+        settled, free, alone = (above[c].to_numpy()[place] for c in ("settled", "open", "alone"))
+        chance = np.where(below, settled + free * chance, alone)
+        total += np.log10(np.where(keys >> 7 - bit & 1, chance, 1 - chance))
     return total
 
 
+def byte_chances(counts: DataFrame) -> DataFrame:
+    """key and value, log10 of the key's byte given its context, from ``counts``: each distinct key and how often it was trained.
+
+    Keys hold a byte and its context as ``coded`` writes them.
+    """
+    tasks = F.lit(partitions(counts.sparkSession))
+    task = lambda context: F.pmod(F.xxhash64(F.shiftright(context, 8).bitwiseAND(F.lit((1 << 8 * ROOT) - 1))), tasks).alias("task")
+
+    def summed(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [levels(rows["key"].to_numpy(), rows["trained"].to_numpy("f8"), bit)[0] for bit in range(8)]
+        return pd.DataFrame({
+            "node": np.concatenate([f.name for f in found]), "zeros": np.concatenate([f.zeros for f in found]),
+            "ones": np.concatenate([f.ones for f in found]), "mixed": np.concatenate([f.mixed for f in found]),
+        })
+
+    def read(rows: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"key": rows["key"], "value": log_chances(rows["key"].to_numpy(), rows["trained"].to_numpy("f8"), above)})
+
+    dealt = counts.groupBy(task(F.col("key")))
+    roots = stored(dealt.applyInPandas(summed, "node long, zeros double, ones double, mixed double"))
+    shorter = [roots]
+    for depth in range(ROOT - 1, -1, -1):
+        shorter.append(stored(summed_level(shorter[-1], depth)))
+    above = None
+    for depth, level in enumerate(reversed(shorter[1:])):
+        above = read_down(level, above, depth)
+    parent = F.col("node").bitwiseAND(F.lit((1 << 8 * ROOT) - 1)).alias("parent")
+    known = roots.select("node", parent).join(above.withColumnRenamed("node", "parent"), "parent").drop("parent")
+    return dealt.cogroup(known.groupBy(task(F.col("node")))).applyInPandas(read, "key long, value double")
+
+
 def scored_texts(docs: DataFrame) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score of every row's whole text.
 
@@ -112,12 +201,13 @@ def scored_texts(docs: DataFrame) -> DataFrame:
     and end; ``base_score`` that by the words' frequencies alone, with one added
     to each count. A null or empty text has only its end. Repeated rows stay.
     """
-    slices = partitions(docs.sparkSession)
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()["bytes"]
+    slices = max(docs.sparkSession.sparkContext.defaultParallelism, size // SLICE_TEXT)
     dealt = docs.select("doc_id", "text", "held_out", F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)).cast("int").alias("slice"))
 
     def count(rows: pa.Table) -> pa.Table:
         found = {WORD: [], BYTE: []}
-        for batch in sliced(rows.combine_chunks().to_batches()):
+        for batch in sliced(rows.combine_chunks().to_batches(), SLICE_BYTES):
             tokens, words, letters, sizes = coded(batch.column(1))
             used = ~batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
             for kind, items, each in ((WORD, tokens, words), (BYTE, letters, sizes)):
@@ -129,33 +219,29 @@ def scored_texts(docs: DataFrame) -> DataFrame:
         part = np.full(len(out), rows.column("slice")[0].as_py(), "i4")
         return pa.table({"slice": part, "kind": kind, "key": out["key"], "trained": out["trained_sum"]})
 
-    def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"kind": BYTE, "key": rows["key"], "value": log_chances(rows["key"].to_numpy("u8"), rows["trained"].to_numpy("f8"))})
-
     needed = stored(dealt.groupBy("slice").applyInArrow(count, "slice int, kind int, key long, trained long"))
     totals = stored(needed.groupBy("kind", "key").agg(F.sum("trained").alias("trained")))
     words = totals.where(F.col("kind") == WORD)
-    size = words.agg(F.coalesce(F.sum("trained"), F.lit(0)).alias("tokens"), F.count_if(F.col("trained") > 0).alias("distinct")).first()
-    root = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * ROOT) - 1))
-    chances = totals.where(F.col("kind") == BYTE).groupBy(root.alias("root")).applyInPandas(learn, "kind int, key long, value double")
-    model = chances.union(words.select("kind", "key", F.col("trained").cast("double")))
+    known = words.agg(F.coalesce(F.sum("trained"), F.lit(0)).alias("tokens"), F.count_if(F.col("trained") > 0).alias("distinct")).first()
+    chances = byte_chances(totals.where(F.col("kind") == BYTE).select("key", "trained")).withColumn("kind", F.lit(BYTE))
+    model = chances.select("kind", "key", "value").union(words.select("kind", "key", F.col("trained").cast("double")))
     answers = needed.select("slice", "kind", "key").join(model, ["kind", "key"]).select("slice", "kind", "key", "value")
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        known = {}
+        values = {}
         for kind in (WORD, BYTE):
             part = answers.filter(pc.equal(answers["kind"], kind))
             key, value = part["key"].to_numpy(), part["value"].to_numpy()
             order = np.argsort(key)
-            known[kind] = key[order], value[order]
+            values[kind] = key[order], value[order]
         out = []
-        for batch in sliced(rows.combine_chunks().to_batches()):
+        for batch in sliced(rows.combine_chunks().to_batches(), SLICE_BYTES):
             tokens, words, letters, sizes = coded(batch.column(1))
-            of = lambda kind, items: known[kind][1][np.searchsorted(known[kind][0], items.dictionary.to_numpy())][items.indices.to_numpy()]
+            of = lambda kind, items: values[kind][1][np.searchsorted(values[kind][0], items.dictionary.to_numpy())][items.indices.to_numpy()]
             total = lambda values, each: np.add.reduceat(values, np.cumsum(each) - each)
             times = of(WORD, tokens)
-            base = np.log10((times + 1) / (size["tokens"] + size["distinct"] + 1))
-            columns = (words, total((times > 0).astype("i8"), words), np.full(len(words), size["tokens"], "i8"), total(base, words), total(of(BYTE, letters), sizes))
+            base = np.log10((times + 1) / (known["tokens"] + known["distinct"] + 1))
+            columns = (words, total((times > 0).astype("i8"), words), np.full(len(words), known["tokens"], "i8"), total(base, words), total(of(BYTE, letters), sizes))
             names = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
             out.append(pa.table({"doc_id": batch.column(0), "held_out": batch.column(2)} | dict(zip(names, columns))))
         return pa.concat_tables(out)

@@ -104,12 +104,56 @@ def test_toxic_words_are_found_in_unseen_texts(spark):
     assert {r["row"] for r in kept.collect()} == {i for i, r in found.items() if r["score"] < toxicity.THRESHOLD}
 
 
-def test_chances_of_all_bytes_after_a_context_sum_to_one():
+def tree_chance(counts: Counter, context: bytes, byte: int) -> float:
+    """The probability of ``byte`` after ``context``, from (context, byte) counts, by the definition of context tree weighting."""
+
+    def followed(end: bytes, decided: str) -> tuple[int, int]:
+        bits = [(format(b, "08b"), n) for (c, b), n in counts.items() if c.endswith(end)]
+        return tuple(sum(n for b, n in bits if b.startswith(decided + bit)) for bit in "01")
+
+    def own(zeros: int, ones: int) -> float:
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.log(math.pi) - math.lgamma(zeros + ones + 1)
+
+    def weighted(end: bytes, decided: str) -> float:
+        mine = own(*followed(end, decided))
+        if len(end) == byte_model.DEPTH:
+            return mine
+        longer = {c[len(c) - len(end) - 1 :] for c, _ in counts if c.endswith(end)}
+        return np.logaddexp(mine, sum(weighted(c, decided) for c in longer)) - math.log(2)
+
+    def one(end: bytes, decided: str) -> float:
+        zeros, ones = followed(end, decided)
+        estimate = (ones + 0.5) / (zeros + ones + 1)
+        longer = context[len(context) - len(end) - 1 :]
+        if len(end) == byte_model.DEPTH or not sum(followed(longer, decided)):
+            return estimate
+        weight = math.exp(own(zeros, ones) - math.log(2) - weighted(end, decided))
+        return weight * estimate + (1 - weight) * one(longer, decided)
+
+    bits = format(byte, "08b")
+    return math.prod(one(b"", bits[:i]) if bit == "1" else 1 - one(b"", bits[:i]) for i, bit in enumerate(bits))
+
+
+def test_byte_chances_are_those_of_the_whole_context_tree(spark):
+    draw = random.Random(3)
+    text = bytes(draw.choices(b"aab\xc3", k=250))
+    counts = Counter((text[i - 5 : i], text[i]) for i in range(5, len(text)))
+    # contexts of which all, some and no ending occurred
+    asked = [*draw.sample(list(counts), 25), *((c, b) for c in (text[:5], b"zzaab", b"zzzza", b"zzzzz") for b in b"ab\xc3z")]
+    key = lambda context, byte: int.from_bytes(context + bytes([byte]), "big")
+    rows = {key(*k): n for k, n in counts.items()} | {key(*k): 0 for k in asked if k not in counts}
+    got = dict(byte_model.byte_chances(spark.createDataFrame(list(rows.items()), "key long, trained long")).collect())
+    assert len(got) == len(rows)
+    for context, byte in asked:
+        assert 10 ** got[key(context, byte)] == pytest.approx(tree_chance(counts, context, byte), rel=1e-6)
+
+
+def test_chances_of_all_bytes_after_a_context_sum_to_one(spark):
     draw = np.random.default_rng(1)
-    context = np.array([0x6162636465, 0x7162636465, 0x6162637465], "u8")
-    keys = (context[:, None] << np.uint64(8) | np.arange(256, dtype="u8")).ravel()
-    chances = 10 ** byte_model.log_chances(keys, draw.poisson(0.3, len(keys)).astype(float))
-    assert chances.reshape(3, 256).sum(1) == pytest.approx([1, 1, 1])
+    keys = [context << 8 | byte for context in (0x6162636465, 0x7162636465, 0x6162637465) for byte in range(256)]
+    counts = spark.createDataFrame(list(zip(keys, draw.poisson(0.3, len(keys)).tolist())), "key long, trained long")
+    chances = dict(byte_model.byte_chances(counts).collect())
+    assert np.reshape([10 ** chances[k] for k in keys], (3, 256)).sum(1) == pytest.approx([1, 1, 1])
 
 
 def test_text_scores_learn_from_texts_that_are_not_held_out(spark):

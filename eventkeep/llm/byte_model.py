@@ -11,7 +11,7 @@ what it needs of the model by joins, so no task holds all of it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -46,7 +46,7 @@ def log_estimate(zeros: np.ndarray | Column, ones: np.ndarray | Column, log: Cal
     return log_gamma(zeros + 0.5, log) + log_gamma(ones + 0.5, log) - float(np.log(np.pi)) - log_gamma(zeros + ones + 1, log)
 
 
-def coded(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, pa.DictionaryArray, np.ndarray]:
+def coded(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray, np.ndarray]:
     """The tokens of ``texts`` as hashes and their bytes as numbers, each with how many a text has.
 
     A byte's number holds the byte itself, lowest, then the one before it and so
@@ -57,18 +57,45 @@ def coded(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, pa.Dictionar
     codes = np.insert(codes.astype("i4"), np.cumsum(counts), len(words))
     counts = counts.astype("i8") + 1
     hashes = np.append(pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False), np.uint64(0)).astype("u8")
-    spelt = pa.array([*(w + " " for w in words.to_pylist()), END + "\0" * DEPTH], pa.large_binary())
+    spelt = pa.concat_arrays([pc.binary_join_element_wise(words, " ", ""), pa.array([END + "\0" * DEPTH], words.type)])
     lengths = pc.binary_length(spelt).to_numpy()
     letters = np.frombuffer(spelt.buffers()[2], "u1")
-    flat = np.concatenate([np.zeros(DEPTH, "u1"), letters[gather_runs((np.cumsum(lengths) - lengths)[codes], lengths[codes])]])
-    ends = np.concatenate([[0], np.cumsum(lengths[codes])])[np.cumsum(counts)]
-    keys = np.zeros(len(flat) - DEPTH, "i8")
-    for i in range(DEPTH + 1):
-        keys |= flat[DEPTH - i : len(flat) - i].astype("i8") << 8 * i
-    told = np.ones(len(keys), bool)
+    flat = letters[gather_runs((np.cumsum(lengths) - lengths)[codes], lengths[codes])]
+    ends = np.cumsum(lengths[codes])[np.cumsum(counts) - 1]
+    told = np.ones(len(flat), bool)
     told[(ends[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
+    keys = np.concatenate([np.zeros(DEPTH, "i8"), flat])
+    for known in (1, 2):
+        keys[known:] |= keys[:-known] << 8 * known
+    # Four bytes are in place; the two before them follow.
+    keys[4:] |= (keys[:-4] & (1 << 8 * (DEPTH - 3)) - 1) << 32
     tokens = pa.DictionaryArray.from_arrays(pa.array(codes), pa.array(hashes.view("i8")))
-    return tokens, counts, pa.array(keys[told]).dictionary_encode(), np.diff(ends, prepend=0) - DEPTH
+    return tokens, counts, keys[DEPTH:][told], np.diff(ends, prepend=0) - DEPTH
+
+
+def merged(parts: list[pa.Table]) -> pa.Table:
+    """The counts of each key (key, trained) summed over ``parts``."""
+    return pa.concat_tables(parts).group_by("key").aggregate([("trained", "sum")]).rename_columns(["key", "trained"])
+
+
+def counted(batches: Iterator[pa.RecordBatch]) -> dict[int, pa.Table]:
+    """The distinct words and bytes in context of all texts, and how often the texts that aren't held out have them."""
+    found = {WORD: [], BYTE: []}
+    for batch in sliced(batches, SLICE_BYTES):
+        tokens, words, keys, sizes = coded(batch.column(1))
+        used = ~batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
+        times = np.bincount(tokens.indices.to_numpy(), np.repeat(used, words), len(tokens.dictionary))
+        found[WORD].append(pa.table({"key": tokens.dictionary, "trained": times.astype("i8")}))
+        # Sorting finds the distinct keys sooner than hashing; the lowest bit tells whether a key counts.
+        keys <<= 1
+        keys |= np.repeat(used, sizes)
+        keys.sort()
+        first = np.flatnonzero(np.diff(keys >> 1, prepend=-1))
+        found[BYTE].append(pa.table({"key": keys[first] >> 1, "trained": np.add.reduceat(keys & 1, first)}))
+        for kind, parts in found.items():
+            if len(parts) > 4:
+                found[kind] = [merged(parts)]
+    return {kind: merged(parts) for kind, parts in found.items()}
 
 
 class Level(NamedTuple):
@@ -206,18 +233,11 @@ def scored_texts(docs: DataFrame) -> DataFrame:
     dealt = docs.select("doc_id", "text", "held_out", F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)).cast("int").alias("slice"))
 
     def count(rows: pa.Table) -> pa.Table:
-        found = {WORD: [], BYTE: []}
-        for batch in sliced(rows.combine_chunks().to_batches(), SLICE_BYTES):
-            tokens, words, letters, sizes = coded(batch.column(1))
-            used = ~batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            for kind, items, each in ((WORD, tokens, words), (BYTE, letters, sizes)):
-                times = np.bincount(items.indices.to_numpy(), np.repeat(used, each), len(items.dictionary))
-                found[kind].append(pa.table({"key": items.dictionary, "trained": times.astype("i8")}))
-        parts = [pa.concat_tables(found[k]).group_by("key").aggregate([("trained", "sum")]) for k in found]
-        out = pa.concat_tables(parts)
-        kind = np.repeat(np.array(list(found), "i4"), [len(p) for p in parts])
+        found = counted(rows.to_batches())
+        out = pa.concat_tables(found.values())
+        kind = np.repeat(np.array(list(found), "i4"), [len(f) for f in found.values()])
         part = np.full(len(out), rows.column("slice")[0].as_py(), "i4")
-        return pa.table({"slice": part, "kind": kind, "key": out["key"], "trained": out["trained_sum"]})
+        return pa.table({"slice": part, "kind": kind, "key": out["key"], "trained": out["trained"]})
 
     needed = stored(dealt.groupBy("slice").applyInArrow(count, "slice int, kind int, key long, trained long"))
     totals = stored(needed.groupBy("kind", "key").agg(F.sum("trained").alias("trained")))
@@ -235,8 +255,9 @@ def scored_texts(docs: DataFrame) -> DataFrame:
             order = np.argsort(key)
             values[kind] = key[order], value[order]
         out = []
-        for batch in sliced(rows.combine_chunks().to_batches(), SLICE_BYTES):
-            tokens, words, letters, sizes = coded(batch.column(1))
+        for batch in sliced(rows.to_batches(), SLICE_BYTES):
+            tokens, words, keys, sizes = coded(batch.column(1))
+            letters = pa.array(keys).dictionary_encode()
             of = lambda kind, items: values[kind][1][np.searchsorted(values[kind][0], items.dictionary.to_numpy())][items.indices.to_numpy()]
             total = lambda values, each: np.add.reduceat(values, np.cumsum(each) - each)
             times = of(WORD, tokens)

@@ -148,6 +148,17 @@ def test_byte_chances_are_those_of_the_whole_context_tree(spark):
         assert 10 ** got[key(context, byte)] == pytest.approx(tree_chance(counts, context, byte), rel=1e-6)
 
 
+def test_bytes_are_coded_with_those_before_them():
+    texts = ["Ab  c", None, "é x\ty"]
+    tokens, words, keys, sizes = byte_model.coded(pa.array(texts))
+    told = [" ".join([*(t or "").replace("A", "a").split(), "\n"]).encode() for t in texts]
+    assert (words.tolist(), sizes.tolist()) == ([3, 1, 4], [len(t) for t in told])
+    assert tokens.indices.to_pylist()[2] == tokens.indices.to_pylist()[3]
+    all_told = bytes(5) + b"".join(t + bytes(5) for t in told)
+    places = np.flatnonzero(np.frombuffer(all_told, "u1"))
+    assert keys.tolist() == [int.from_bytes(all_told[i - 5 : i + 1], "big") for i in places]
+
+
 def test_chances_of_all_bytes_after_a_context_sum_to_one(spark):
     draw = np.random.default_rng(1)
     keys = [context << 8 | byte for context in (0x6162636465, 0x7162636465, 0x6162637465) for byte in range(256)]

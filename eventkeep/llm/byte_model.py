@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkeep.llm.common import SLICE_BYTES, gather_runs, partitions, sliced, split_words, stored
+from eventkeep.llm.common import gather_runs, partitions, sliced, split_words, stored
 from eventkeep.llm.toxicity import fold
 
 WORD, BYTE = 0, 1
@@ -30,6 +30,8 @@ WORD, BYTE = 0, 1
 ROOT, DEPTH = 3, 5
 #: Text in a slice. The larger the slices, the fewer of them need the same part of the model.
 SLICE_TEXT = 24 << 20
+#: Text that is worked on at once; each of its bytes needs several numbers.
+PART_BYTES = 1 << 20
 #: Stands for the end of a text; words have no white space.
 END = "\n"
 
@@ -81,7 +83,7 @@ def merged(parts: list[pa.Table]) -> pa.Table:
 def counted(batches: Iterator[pa.RecordBatch]) -> dict[int, pa.Table]:
     """The distinct words and bytes in context of all texts, and how often the texts that aren't held out have them."""
     found = {WORD: [], BYTE: []}
-    for batch in sliced(batches, SLICE_BYTES):
+    for batch in sliced(batches, PART_BYTES):
         tokens, words, keys, sizes = coded(batch.column(1))
         used = ~batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
         times = np.bincount(tokens.indices.to_numpy(), np.repeat(used, words), len(tokens.dictionary))
@@ -237,6 +239,7 @@ def scored_texts(docs: DataFrame) -> DataFrame:
         out = pa.concat_tables(found.values())
         kind = np.repeat(np.array(list(found), "i4"), [len(f) for f in found.values()])
         part = np.full(len(out), rows.column("slice")[0].as_py(), "i4")
+        pa.default_memory_pool().release_unused()
         return pa.table({"slice": part, "kind": kind, "key": out["key"], "trained": out["trained"]})
 
     needed = stored(dealt.groupBy("slice").applyInArrow(count, "slice int, kind int, key long, trained long"))
@@ -250,12 +253,11 @@ def scored_texts(docs: DataFrame) -> DataFrame:
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         values = {}
         for kind in (WORD, BYTE):
-            part = answers.filter(pc.equal(answers["kind"], kind))
-            key, value = part["key"].to_numpy(), part["value"].to_numpy()
-            order = np.argsort(key)
-            values[kind] = key[order], value[order]
+            part = answers.select(["key", "value"]).filter(pc.equal(answers["kind"], kind)).sort_by("key")
+            values[kind] = part["key"].to_numpy(), part["value"].to_numpy()
+        del answers, part
         out = []
-        for batch in sliced(rows.to_batches(), SLICE_BYTES):
+        for batch in sliced(rows.to_batches(), PART_BYTES):
             tokens, words, keys, sizes = coded(batch.column(1))
             letters = pa.array(keys).dictionary_encode()
             of = lambda kind, items: values[kind][1][np.searchsorted(values[kind][0], items.dictionary.to_numpy())][items.indices.to_numpy()]
@@ -265,6 +267,8 @@ def scored_texts(docs: DataFrame) -> DataFrame:
             columns = (words, total((times > 0).astype("i8"), words), np.full(len(words), known["tokens"], "i8"), total(base, words), total(of(BYTE, letters), sizes))
             names = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
             out.append(pa.table({"doc_id": batch.column(0), "held_out": batch.column(2)} | dict(zip(names, columns))))
+        # Workers wait for their next task beside others; they shouldn't keep memory meanwhile.
+        pa.default_memory_pool().release_unused()
         return pa.concat_tables(out)
 
     kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"

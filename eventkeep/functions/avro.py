@@ -110,6 +110,14 @@ def _select(query: str, *columns: str) -> str:
     return f"SELECT {', '.join(columns)} FROM ({query})"
 
 
+def _barrier(query: str, *columns: str) -> str:
+    """SQL for the same ``columns``, with the projections below compiled to a method of their own.
+
+    The JVM only interprets methods beyond a size that a few fields exceed.
+    """
+    return f"SELECT inline(array(struct({', '.join(columns)}))) FROM ({query})"
+
+
 def _header(ids: list[list[int]], keep: list[str], value_col: str) -> str:
     """``keep`` and the state of decoding: value _v, latin-1 text _t, length _n, id _sid, layout _lay, reason _r, position _p."""
     byte = "cast(ascii(substring(_t, {}, 1)) AS bigint)"
@@ -168,6 +176,7 @@ def decode_records(
         )
         cur = _select(cur, *keep, *outs, *state, "_r", "_p", "_p + length(_s) AS _q", f"{bits} AS _z")
         cur = _select(cur, *keep, *outs, *state, "_r", "_p", "_q", "shiftrightunsigned(_z, 1) ^ -(_z & 1L) AS _x")
+        cur = _barrier(cur, *keep, *outs, *state, "_r", "_p", "_q", "_x")
         # compare with the bytes left, never add _x: it may be any 64-bit number
         cur = _select(
             cur, *keep, *outs, *state, "_r", "_p", "_q", "_x",
@@ -185,6 +194,7 @@ def decode_records(
             f"CASE WHEN {active} THEN _q + coalesce(octet_length(_w), 0) ELSE _p END AS _p", *new,
         )
         outs += [n.split()[-1] for n in new]
+        cur = _barrier(cur, *keep, *outs, *state, "_r", "_p")
     cur = _select(cur, *keep, *outs, "_sid", "_lay", f"CASE WHEN _r IS NULL AND _p != _n + 1 THEN '{BAD_BODY}' ELSE _r END AS _r")
     # all at once: each further DataFrame would analyse the whole chain again
     decoded = df.sparkSession.sql(cur, messages=df)

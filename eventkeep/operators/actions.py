@@ -53,8 +53,14 @@ def latest_by_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
 
 
 def upsert_actions(actions: DataFrame) -> DataFrame:
-    """The action table read through the upsert: latest write per (user_id, event_timestamp)."""
-    return latest_by_key(actions.select(*ACTION_COLUMNS), KEY, WRITE_COLUMNS).select(*ACTION_COLUMNS)
+    """The action table read through the upsert: latest write per (user_id, event_timestamp).
+
+    Rows are dealt by key before they are sorted for the aggregate, as a whole
+    part of a file takes much memory. It also spreads a busy user's rows where a
+    join has brought them together.
+    """
+    dealt = actions.select(*ACTION_COLUMNS).repartition(*KEY)
+    return latest_by_key(dealt, KEY, WRITE_COLUMNS).select(*ACTION_COLUMNS)
 
 
 def superseded_writes(actions: DataFrame) -> DataFrame:

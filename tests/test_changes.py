@@ -72,6 +72,23 @@ def test_histories_read_only_the_buckets_of_their_users(spark, small_dir, tmp_pa
     assert got == collections.Counter(single)
 
 
+def test_a_busy_users_history_is_spread_over_tasks(spark):
+    log = spark.range(2000).selectExpr(
+        "id * 3600 AS event_timestamp", "cast(id AS int) AS event_id", "'view' AS event_type", "'web' AS device_type",
+        "'busy' AS user_id", "timestamp_seconds(id) AS write_ts", "0 AS write_partition", "id AS write_offset",
+    )
+    users = spark.createDataFrame([("busy",)], "user_id string")
+    kept = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in kept}
+    try:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+        assert act.histories_of(log, users).select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_landed_lines_load_once(spark, odd_dir, tmp_path):
     raw = spark.read.parquet(os.path.join(odd_dir, "raw_events.parquet"))
     raw.repartition(3).write.parquet(str(tmp_path / "raw"))

@@ -12,7 +12,12 @@ IDLE_SECONDS = 1800
 
 
 def _joined(parts: DataFrame, slices: list[str], idle: int) -> DataFrame:
-    """Stretches of one ``slices`` group that lie at most ``idle`` seconds apart, as one each."""
+    """Stretches of one ``slices`` group that lie at most ``idle`` seconds apart, as one each.
+
+    The rows go to all of the session's shuffle partitions. Left to itself, Spark
+    merges partitions by their compressed size, and these rows grow much in memory.
+    """
+    parts = parts.repartition(int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions")), *slices)
     in_order = Window.partitionBy(*slices).orderBy("session_start")
     begins = F.col("session_start") - F.lag("session_end").over(in_order) > idle
     numbered = parts.withColumn("_begins", F.coalesce(begins, F.lit(True)).cast("int"))

@@ -69,6 +69,12 @@ def test_sessions_cross_midnight(spark):
     assert got == sorted([("U", 0, 0, 1), *[("u", *w) for w in want]])
 
 
+def test_sessions_use_all_shuffle_partitions(spark):
+    table = spark.range(2000).selectExpr("concat('u', id % 100) AS user_id", "id * 3600 AS event_timestamp")
+    places = user_sessions(table).select(F.spark_partition_id()).distinct().count()
+    assert places > int(spark.conf.get("spark.sql.shuffle.partitions")) / 2
+
+
 # ---------------------------------------------------------------------------
 # erasure
 

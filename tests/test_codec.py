@@ -201,3 +201,13 @@ def test_many_schema_ids_plan_quickly(spark, small_dir):
     catalogues = [spark.createDataFrame(s.collect(), schemas.schema) for s in (schemas, many)]
     few, more = [min(seconds(c) for _ in range(4)) for c in catalogues]
     assert more < few + 1
+
+
+def test_decoding_is_compiled_in_methods_that_the_jvm_compiles(spark, small_dir):
+    messages, schemas = (spark.read.parquet(os.path.join(small_dir, f"{t}.parquet")) for t in ("messages", "schemas"))
+    plan = codec.decode_to_latest(messages, schemas, dedupe=False)._jdf.queryExecution().executedPlan()
+    debug = getattr(spark._jvm, "org.apache.spark.sql.execution.debug.package$")
+    parts = getattr(debug, "MODULE$").codegenStringSeq(plan)
+    sizes = [parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())]
+    # HotSpot leaves methods beyond 8000 bytes of code to its interpreter
+    assert sizes and max(sizes) <= 8000

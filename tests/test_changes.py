@@ -83,7 +83,8 @@ def test_a_busy_users_history_is_spread_over_tasks(spark):
     try:
         for k, v in kept.items():
             spark.conf.set(k, v)
-        assert act.histories_of(log, users).select(F.spark_partition_id()).distinct().count() > 1
+        found = act.upsert_actions(log.join(users, "user_id", "left_semi"))
+        assert found.select(F.spark_partition_id()).distinct().count() > 1
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)

@@ -75,7 +75,7 @@ def test_histories_read_only_the_buckets_of_their_users(spark, small_dir, tmp_pa
 def test_a_busy_users_history_is_spread_over_tasks(spark):
     log = spark.range(2000).selectExpr(
         "id * 3600 AS event_timestamp", "cast(id AS int) AS event_id", "'view' AS event_type", "'web' AS device_type",
-        "'busy' AS user_id", "timestamp_seconds(id) AS write_ts", "0 AS write_partition", "id AS write_offset",
+        "if(id < 0, 'other', 'busy') AS user_id", "timestamp_seconds(id) AS write_ts", "0 AS write_partition", "id AS write_offset",
     )
     users = spark.createDataFrame([("busy",)], "user_id string")
     kept = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}

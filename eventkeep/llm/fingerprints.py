@@ -3,15 +3,13 @@
 A fingerprint is an invertible Bloom lookup table: each passage of the text adds
 its digest to three of the table's cells by exclusive or. Where two tables of
 one size are subtracted, the passages that both texts have vanish. Cells that
-then hold a single digest give it away; taking it out of its other cells frees
-more of them, until every differing digest is known. If some cells stay mixed,
+then hold a single digest give it away. If some digest has no cell of its own,
 larger tables are tried.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,19 +21,15 @@ PASSAGE = r"(?:..){24,96}?(?:(?<=[0369CF].[147AD])|$)|(?:..){1,96}"
 #: The low bits of a digest check the others, which tells a single digest from a mix.
 CHECK = (1 << 20) - 1
 PLACES = 3
-#: About how many digests of two texts share a pair of tables, and how often a pair is tried in one go.
-PART = 16
-TRIES = 3
-PEELS = 12
+#: Cells of each third of a table: so many for each digest of two texts, and the least number. With as many, hardly any
+#: digest shares all its cells with others.
+ROOM, LEAST = 1 << 10, 1 << 16
+#: The cell of all digests.
+ALL = -1
 #: Cells a side of the table that is shown as a text's fingerprint.
 SIDE = 4
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def check_bits(digest: Column) -> Column:
     return F.xxhash64(digest.bitwiseAND(F.lit(~CHECK))).bitwiseAND(F.lit(CHECK))
 
@@ -46,106 +40,65 @@ def passages(text: Column) -> Column:
     return F.array_distinct(F.transform(F.transform(parts, lambda x: F.xxhash64(x)), lambda h: h.bitwiseAND(F.lit(~CHECK)).bitwiseOR(check_bits(h))))
 
 
-def toggled(cells: Column, digests: Column, side: Column, salt: int) -> Column:
-    """``cells``, ``side`` rows of as many, with each digest added to its places or taken out of them."""
-    place = lambda d, i: F.pmod(F.xxhash64(d, F.lit(i), F.lit(salt)), side)
-    entry = lambda d, i: F.struct(place(d, 2 * i).alias("row"), place(d, 2 * i + 1).alias("column"), d.alias("digest"))
-    entries = F.flatten(F.transform(digests, lambda d: F.array(*(entry(d, i) for i in range(PLACES)))))
-
-    def toggle(cells: Column, entry: Column) -> Column:
-        cell = lambda c, column: F.when(column == entry["column"], c.bitwiseXOR(entry["digest"])).otherwise(c)
-        return F.transform(cells, lambda line, row: F.when(row == entry["row"], F.transform(line, cell)).otherwise(line))
-
-    return F.aggregate(entries, cells, toggle)
-
-
-def sketch(digests: Column, side: Column, salt: int = 0) -> Column:
-    """The lookup table of ``digests``."""
-    return toggled(F.array_repeat(F.array_repeat(F.lit(0).cast("long"), side), side), digests, side, salt)
-
-
-def subtracted(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)))
-
-
-def peeled(cells: Column, side: Column, salt: int) -> Column:
-    """The digests that a table holds; null if some can't be told apart."""
-    single = lambda c: (c != 0) & (check_bits(c) == c.bitwiseAND(F.lit(CHECK)))
-
-    def peel(state: Column, _: Column) -> Column:
-        free = F.array_distinct(F.filter(F.flatten(state["cells"]), single))
-        return bound(
-            free,
-            lambda free: F.when(F.size(free) == 0, state).otherwise(
-                F.struct(toggled(state["cells"], free, side, salt).alias("cells"), F.concat(state["found"], free).alias("found"))
-            ),
-        )
-
-    start = F.struct(cells.alias("cells"), F.array().cast("array<long>").alias("found"))
-    end = lambda s: F.when(F.forall(F.flatten(s["cells"]), lambda c: c == 0), s["found"])
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELS)), start, peel, end)
-
-
-def parts(digests: Column, side: Column) -> Column:
-    """``digests`` dealt by their value into ``side`` times ``side`` lists."""
-    numbers = F.sequence(F.lit(0), side - 1)
-    dealt = lambda values, shift, n: F.filter(values, lambda d: F.pmod(F.shiftright(d, shift), side) == n)
-    return F.flatten(F.transform(numbers, lambda i: bound(dealt(digests, 20, i), lambda row: F.transform(numbers, lambda j: dealt(row, 40, j)))))
+def places(digest: Column, salt: int) -> list[Column]:
+    """The cells of a digest, one in each third of a table. Its size follows from ``total``, the digests of both texts."""
+    size = (ROOM * F.col("total") + LEAST) * (1 << salt)
+    return [F.pmod(F.xxhash64(digest, F.lit(i), F.lit(salt)), size) * PLACES + i for i in range(PLACES)]
 
 
-def difference(left: Column, right: Column, salt: int, cells: int) -> Column:
-    """The digests that only one of two lists has, from the difference of their tables; null if some can't be told apart."""
-    side = F.ceil(F.sqrt(cells * (F.size(left) + F.size(right)) + 9)).cast("int")
-    return bound(side, lambda side: peeled(subtracted(sketch(left, side, salt), sketch(right, side, salt)), side, salt))
+def common_shares(pairs: DataFrame, keys: list[str], left: str, right: str, salt: int = 0, name: str = "near") -> DataFrame:
+    """``keys`` and ``name``, the share of passages that two texts have in common; null if their tables don't tell.
 
-
-def differing(left: str, right: str, salt: int) -> Column:
-    """The digests that only one of two columns of digests has; null if some can't be told apart.
-
-    Both are dealt into parts of about PART digests, each with lookup tables of
-    its own, as changing a large table takes longer. The tables are large enough
-    for all digests of both to differ; parts that still fail are tried again
-    with more cells and other places.
+    It is 1 for two texts without any, and follows from how many digests differ.
+    The filled cells of both tables are rows, so that adding them up subtracts
+    one table from the other, and empty cells cost nothing. One more cell has the
+    sum of all digests, which tells whether those that stand alone are all.
     """
-    tried = lambda a, b: F.coalesce(*(difference(a, b, salt + i, 2 << salt + i) for i in range(TRIES)))
-    side = F.ceil(F.sqrt((F.size(left) + F.size(right) + 1) / PART)).cast("int")
-    # Flattening gives null if any part is null.
-    return F.flatten(bound(side, lambda side: F.zip_with(parts(F.col(left), side), parts(F.col(right), side), tried)))
-
-
-def common_share(left: str, right: str, salt: int = 0) -> Column:
-    """The share of passages that two texts have in common; 1 for two texts without any, null if the tables don't tell.
-
-    It follows from how many digests differ.
-    """
-    total = F.size(left) + F.size(right)
-    return bound(F.array_size(differing(left, right, salt)), lambda n: F.when(total == 0, 1.0).otherwise((total - n) / (total + n)))
-
-
-def likeness(pairs: DataFrame, keys: list[str], left: str, right: str, salt: int = 0) -> DataFrame:
+    pair, digest, cell = [*keys, "total"], F.col("digest"), F.col("cell")
+    # The digest 0 changes no cell and gives texts that don't differ a row.
+    digests = F.explode(F.concat(left, right, F.array(F.lit(0).cast("long")))).alias("digest")
+    entries = pairs.select(*keys, (F.size(left) + F.size(right)).cast("long").alias("total"), digests)
+    filled = entries.select(*pair, "digest", F.explode(F.array(F.lit(ALL).cast("long"), *places(digest, salt))).alias("cell"))
+    cells = filled.groupBy(*pair, "cell").agg(F.bit_xor("digest").alias("digest")).where((digest != 0) | (cell == ALL))
+    at_home = F.array_contains(F.array(*places(digest, salt)), cell)
+    single = at_home & (check_bits(digest) == digest.bitwiseAND(F.lit(CHECK)))
+    alone = cells.where((cell == ALL) | single).select(*pair, "digest", (cell == ALL).alias("all")).distinct()
+    ends = alone.groupBy(*pair).agg(F.bit_xor("digest").alias("left"), F.count_if(~F.col("all")).alias("n"))
+    total, n = F.col("total"), F.col("n")
+    near = F.when(total == 0, 1.0).otherwise((total - n) / (total + n))
+    return ends.select(*keys, F.when(F.col("left") == 0, near).alias(name))
+
+
+def likeness(pairs: DataFrame, keys: list[str], left: str, right: str) -> DataFrame:
     """``keys`` and ``near``, the common share. Pairs whose tables don't tell are tried again with larger ones."""
-    done = None
+    done, salt = None, 0
     while True:
-        tried = stored(pairs.select(*keys, common_share(left, right, salt).alias("near")))
+        tried = stored(common_shares(pairs, keys, left, right, salt))
         found = tried.where("near is not null")
         done = found if done is None else done.unionByName(found)
         failed = tried.where("near is null").select(*keys)
         if failed.isEmpty():
             return done
-        pairs, salt = pairs.join(failed, keys, "left_semi"), salt + TRIES
+        pairs, salt = pairs.join(failed, keys, "left_semi"), salt + 1
 
 
-def shown(digests: str) -> Column:
-    """A text's fingerprint as hexadecimal text: a small lookup table of its passages."""
-    return F.array_join(F.transform(F.flatten(sketch(F.col(digests), F.lit(SIDE))), lambda c: F.lpad(F.hex(c), 16, "0")), "")
+def tables(texts: DataFrame, keys: list[str], digests: str, name: str) -> DataFrame:
+    """``keys`` and ``name``: each text's fingerprint as hexadecimal text, a small lookup table of its passages."""
+    digest, side = F.col("digest"), F.lit(SIDE)
+    place = lambda i: F.pmod(F.xxhash64(digest, F.lit(i), F.lit(0)), side)
+    cell = F.explode(F.array(*(place(2 * i) * side + place(2 * i + 1) for i in range(PLACES)))).alias("cell")
+    # The digest 0 changes no cell and gives empty texts a row.
+    rows = texts.select(*keys, F.explode(F.concat(digests, F.array(F.lit(0).cast("long")))).alias("digest"))
+    cells = [F.bit_xor(F.when(F.col("cell") == n, digest).otherwise(0)) for n in range(SIDE * SIDE)]
+    return rows.select(*keys, "digest", cell).groupBy(*keys).agg(F.concat(*(F.lpad(F.hex(c), 16, "0") for c in cells)).alias(name))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
-    """doc_id, text and passages (own) of each document, and next, the text and passages of the one with the next smaller id.
+    """doc_id, text and passages (own) of each document, and next, all three of the one with the next smaller id.
 
     The smallest id is followed by the largest. Documents are dealt by ranges of
     ids, and the first of each range also goes to the range before it, so that
-    each finds its follower where it is and texts are shuffled only once.
+    each finds its follower where it is and texts are shuffled only once, by ``part``.
     """
     texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ranges = 4 * partitions(docs.sparkSession)
@@ -162,8 +115,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     row = F.struct("guest", "doc_id")
     repeated = row.eqNullSafe(F.lag(row).over(Window.partitionBy("part").orderBy(*order, "text")))
     once = dealt.withColumn("repeated", repeated).where("not repeated").withColumn("own", passages(F.col("text")))
-    following = F.lead(F.struct("text", "own")).over(Window.partitionBy("part").orderBy(*order))
-    return once.withColumn("next", following).where("not guest").select("doc_id", "text", "own", "next")
+    following = F.lead(F.struct("doc_id", "text", "own")).over(Window.partitionBy("part").orderBy(*order))
+    return once.withColumn("next", following).where("not guest").select("part", "doc_id", "text", "own", "next")
 
 
 def with_edits(docs: DataFrame) -> DataFrame:
@@ -177,27 +130,46 @@ def with_edits(docs: DataFrame) -> DataFrame:
     texts = with_next(docs).withColumn("n_chars", F.length("text"))
     edited = texts.withColumn("edited_text", F.concat(F.left("text", F.col("n_chars") - third), F.left("next.text", third)))
     return edited.select(
-        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"),
+        "part", "doc_id", F.col("next.doc_id").alias("next_id"), F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"),
         "own", passages(F.col("edited_text")).alias("edited"), F.col("next.own").alias("next"),
     )
 
 
+def compared(docs: DataFrame, salt: int = 0) -> DataFrame:
+    """Fingerprints and likeness of ``docs`` (doc_id, text), which is null where the tables don't tell, and next_id.
+
+    Passages are kept on the executors' disks, dealt as the texts were, so that
+    they are cut once and added up where they are.
+    """
+    keys = ["part", "doc_id"]
+    texts = with_edits(docs).persist(StorageLevel.DISK_ONLY)
+    try:
+        texts.count()  # kept before several steps at once ask for them
+        found = texts.select(*keys, "next_id", "n_chars", "edited_sha256")
+        for more in (
+            tables(texts, keys, "own", "fingerprint"),
+            tables(texts, keys, "edited", "edited_fingerprint"),
+            common_shares(texts, keys, "own", "edited", salt, "near_edited"),
+            common_shares(texts, keys, "own", "next", salt, "near_next"),
+        ):
+            found = found.join(more.hint("merge"), keys)
+        return stored(found.drop("part"))
+    finally:
+        texts.unpersist()
+
+
 def fingerprinted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document and its edited text, and how alike they and the next document are."""
-    texts = with_edits(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
-    results = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint"]
-    compared = texts.withColumns({
-        "fingerprint": shown("own"), "edited_fingerprint": shown("edited"),
-        "near_edited": common_share("own", "edited"), "near_next": common_share("own", "next"),
-    })
-    # Passages are only kept where larger tables are needed.
-    unclear = F.col("near_edited").isNull() | F.col("near_next").isNull()
-    first = stored(compared.select(*results, "near_edited", "near_next", *(F.when(unclear, F.col(c)).alias(c) for c in ("own", "edited", "next"))))
-    again = first.where("own is not null")
-    if again.isEmpty():
-        return first.drop("own", "edited", "next")
-    kinds = F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), F.col(k).alias("other")) for k in ("edited", "next"))))
-    near = likeness(again.select("doc_id", "own", kinds.alias("pair")).select("doc_id", "own", "pair.*"), ["doc_id", "kind"], "own", "other", TRIES)
-    of = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("near"))).alias(f"larger_{kind}")
-    larger = near.groupBy("doc_id").agg(of("edited"), of("next"))
-    return first.join(larger, "doc_id", "left").select(*results, *(F.coalesce(f"near_{k}", f"larger_{k}").alias(f"near_{k}") for k in ("edited", "next")))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    tried, done, salt = compared(docs), None, 0
+    while True:
+        unclear = F.col("near_edited").isNull() | F.col("near_next").isNull()
+        clear = tried.where(~unclear).drop("next_id")
+        done = clear if done is None else done.unionByName(clear)
+        again = tried.where(unclear).select("doc_id", "next_id")
+        if again.isEmpty():
+            return done
+        # These documents and those next to them are compared once more, with larger tables.
+        salt += 1
+        needed = again.select(F.explode(F.array("doc_id", "next_id")).alias("doc_id")).distinct()
+        tried = compared(docs.join(needed, "doc_id", "left_semi"), salt).join(again.select("doc_id"), "doc_id", "left_semi")

@@ -231,3 +231,20 @@ def test_edited_texts_end_with_the_start_of_the_next_document(spark):
         want[i] = (len(texts[i]), hashlib.sha256(edited.encode()).hexdigest(), len(cut_passages(texts[after])) if texts[after] else 0)
     got = fingerprints.with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(got) == len(want) and {r["doc_id"]: (r["n_chars"], r["edited_sha256"], len(r["next"])) for r in got} == want
+
+
+def test_texts_whose_tables_do_not_tell_are_compared_with_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fingerprints, "ROOM", 4)
+    monkeypatch.setattr(fingerprints, "LEAST", 8)
+    texts = [" ".join(words(i // 2, 300 + 40 * i)) for i in range(24)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert not fingerprints.compared(docs).where("near_edited is null or near_next is null").isEmpty()
+    spark.createDataFrame(list(enumerate(texts)), DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = fingerprints.fingerprinted_documents(spark, str(tmp_path)).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(24))
+    for r in rows:
+        text, after = texts[r["doc_id"]], texts[r["doc_id"] - 1]
+        third = len(text) // 3
+        own = cut_passages(text)
+        for name, other in (("near_edited", text[: len(text) - third] + after[:third]), ("near_next", after)):
+            assert r[name] == pytest.approx(len(own & cut_passages(other)) / len(own | cut_passages(other)))

@@ -83,22 +83,28 @@ def likeness(pairs: DataFrame, keys: list[str], left: str, right: str) -> DataFr
 
 
 def tables(texts: DataFrame, keys: list[str], digests: str, name: str) -> DataFrame:
-    """``keys`` and ``name``: each text's fingerprint as hexadecimal text, a small lookup table of its passages."""
+    """``keys`` and ``name``: each text's fingerprint as bytes, a small lookup table of its passages."""
     digest, side = F.col("digest"), F.lit(SIDE)
     place = lambda i: F.pmod(F.xxhash64(digest, F.lit(i), F.lit(0)), side)
     cell = F.explode(F.array(*(place(2 * i) * side + place(2 * i + 1) for i in range(PLACES)))).alias("cell")
     # The digest 0 changes no cell and gives empty texts a row.
     rows = texts.select(*keys, F.explode(F.concat(digests, F.array(F.lit(0).cast("long")))).alias("digest"))
     cells = [F.bit_xor(F.when(F.col("cell") == n, digest).otherwise(0)) for n in range(SIDE * SIDE)]
-    return rows.select(*keys, "digest", cell).groupBy(*keys).agg(F.concat(*(F.lpad(F.hex(c), 16, "0") for c in cells)).alias(name))
+    return rows.select(*keys, "digest", cell).groupBy(*keys).agg(F.unhex(F.concat(*(F.lpad(F.hex(c), 16, "0") for c in cells))).alias(name))
+
+
+def following(column: str | Column) -> Column:
+    """``column`` of the document after each, among those dealt to one part."""
+    return F.lead(column).over(Window.partitionBy("part").orderBy("guest", F.desc("doc_id")))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
-    """doc_id, text and passages (own) of each document, and next, all three of the one with the next smaller id.
+    """doc_id and text of each document, and next, both of the one with the next smaller id.
 
     The smallest id is followed by the largest. Documents are dealt by ranges of
-    ids, and the first of each range also goes to the range before it, so that
-    each finds its follower where it is and texts are shuffled only once, by ``part``.
+    ids, and the first of each range also goes to the range before it, as a
+    ``guest``, so that each finds its follower where it is and texts are shuffled
+    only once, by ``part``.
     """
     texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ranges = 4 * partitions(docs.sparkSession)
@@ -111,16 +117,14 @@ def with_next(docs: DataFrame) -> DataFrame:
     place = lambda part, guest: F.struct(F.pmod(part, F.lit(len(firsts))).alias("part"), F.lit(guest).alias("guest"))
     places = F.when(F.array_contains(first, document), F.array(place(part, False), place(part - 1, True))).otherwise(F.array(place(part, False)))
     dealt = texts.select("doc_id", "text", F.inline(places)).repartition(len(firsts), "part")
-    order = ["guest", F.desc("doc_id")]
     row = F.struct("guest", "doc_id")
-    repeated = row.eqNullSafe(F.lag(row).over(Window.partitionBy("part").orderBy(*order, "text")))
-    once = dealt.withColumn("repeated", repeated).where("not repeated").withColumn("own", passages(F.col("text")))
-    following = F.lead(F.struct("doc_id", "text", "own")).over(Window.partitionBy("part").orderBy(*order))
-    return once.withColumn("next", following).where("not guest").select("part", "doc_id", "text", "own", "next")
+    repeated = row.eqNullSafe(F.lag(row).over(Window.partitionBy("part").orderBy("guest", F.desc("doc_id"), "text")))
+    once = dealt.withColumn("repeated", repeated).where("not repeated")
+    return once.select("part", "guest", "doc_id", "text", following(F.struct("doc_id", "text")).alias("next"))
 
 
-def with_edits(docs: DataFrame) -> DataFrame:
-    """Each text of ``docs`` (doc_id, text), an edited version of it and the next document's, as passages.
+def own_and_edited(docs: DataFrame) -> DataFrame:
+    """Each text of ``docs`` (doc_id, text) and an edited version of it, as passages; guests have only their own.
 
     The edited text has its last third replaced by the beginning of the next
     document. A null text is empty; rows without a doc_id are left out, and of
@@ -130,21 +134,32 @@ def with_edits(docs: DataFrame) -> DataFrame:
     texts = with_next(docs).withColumn("n_chars", F.length("text"))
     edited = texts.withColumn("edited_text", F.concat(F.left("text", F.col("n_chars") - third), F.left("next.text", third)))
     return edited.select(
-        "part", "doc_id", F.col("next.doc_id").alias("next_id"), F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"),
-        "own", passages(F.col("edited_text")).alias("edited"), F.col("next.own").alias("next"),
+        "part", "guest", "doc_id", F.col("next.doc_id").alias("next_id"), F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"),
+        passages(F.col("text")).alias("own"), F.when(~F.col("guest"), passages(F.col("edited_text"))).alias("edited"),
     )
 
 
+def beside_next(texts: DataFrame) -> DataFrame:
+    """``texts`` without the guests, and the next document's passages, taken from its own row."""
+    return texts.withColumn("next", following("own")).where("not guest").drop("guest")
+
+
+def with_edits(docs: DataFrame) -> DataFrame:
+    """Each text of ``docs`` (doc_id, text), an edited version of it and the next document's, as passages."""
+    return beside_next(own_and_edited(docs))
+
+
 def compared(docs: DataFrame, salt: int = 0) -> DataFrame:
     """Fingerprints and likeness of ``docs`` (doc_id, text), which is null where the tables don't tell, and next_id.
 
     Passages are kept on the executors' disks, dealt as the texts were, so that
-    they are cut once and added up where they are.
+    they are cut once and added up where they are. Each list is kept once.
     """
     keys = ["part", "doc_id"]
-    texts = with_edits(docs).persist(StorageLevel.DISK_ONLY)
+    kept = own_and_edited(docs).persist(StorageLevel.DISK_ONLY)
     try:
-        texts.count()  # kept before several steps at once ask for them
+        kept.count()  # before several steps at once ask for them
+        texts = beside_next(kept)
         found = texts.select(*keys, "next_id", "n_chars", "edited_sha256")
         for more in (
             tables(texts, keys, "own", "fingerprint"),
@@ -155,7 +170,7 @@ def compared(docs: DataFrame, salt: int = 0) -> DataFrame:
             found = found.join(more.hint("merge"), keys)
         return stored(found.drop("part"))
     finally:
-        texts.unpersist()
+        kept.unpersist()
 
 
 def fingerprinted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -168,7 +183,7 @@ def fingerprinted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         done = clear if done is None else done.unionByName(clear)
         again = tried.where(unclear).select("doc_id", "next_id")
         if again.isEmpty():
-            return done
+            return done.withColumns({name: F.hex(name) for name in ("fingerprint", "edited_fingerprint")})
         # These documents and those next to them are compared once more, with larger tables.
         salt += 1
         needed = again.select(F.explode(F.array("doc_id", "next_id")).alias("doc_id")).distinct()

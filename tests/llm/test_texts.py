@@ -233,6 +233,20 @@ def test_edited_texts_end_with_the_start_of_the_next_document(spark):
     assert len(got) == len(want) and {r["doc_id"]: (r["n_chars"], r["edited_sha256"], len(r["next"])) for r in got} == want
 
 
+def test_each_list_of_passages_is_kept_once_and_not_moved_again(spark):
+    docs = spark.createDataFrame([(i, " ".join(words(i, 60))) for i in range(40)], DOCS)
+    kept = fingerprints.own_and_edited(docs).persist()
+    try:
+        assert [n for n, kind in kept.dtypes if kind == "array<bigint>"] == ["own", "edited"] and kept.count() > 40
+        after = fingerprints.beside_next(kept)
+        plan = after._jdf.queryExecution().executedPlan().toString()
+        assert "Window" in plan and "Exchange" not in plan.split("InMemoryRelation")[0]
+        own = {r["doc_id"]: r["own"] for r in after.collect()}
+        assert all(r["next"] == own[(r["doc_id"] - 1) % 40] for r in after.collect())
+    finally:
+        kept.unpersist()
+
+
 def test_texts_whose_tables_do_not_tell_are_compared_with_larger_ones(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(fingerprints, "ROOM", 4)
     monkeypatch.setattr(fingerprints, "LEAST", 8)

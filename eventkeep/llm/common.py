@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 HOT_PARTS = 1000
 #: Text that is worked on at once where each word needs many numbers.
 SLICE_BYTES = 2 << 20
+#: Text that is turned into token ids at once.
+ENCODED_BYTES = 4 << 20
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -66,13 +68,17 @@ def originals(rows: DataFrame, key: str, row_id: str, largest: bool = False) ->
 
 
 def sliced(batches: Iterator[pa.RecordBatch], most: int = 6 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices whose texts (the second column) have about ``most`` bytes, or one row."""
+    """The same rows in slices whose texts (the second column) have about ``most`` bytes, or one row.
+
+    What the work on a slice no longer needs is given back before the next one.
+    """
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype("i8"))
         cuts = np.flatnonzero(np.diff(size // most, prepend=0)) if len(size) else []
         for first, end in zip([0, *cuts], [*cuts, batch.num_rows]):
             if end > first:
                 yield batch.slice(first, end - first)
+                pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -111,7 +117,7 @@ class Encoder:
     them, those used most stay.
     """
 
-    def __init__(self, path: str, drops_space: bool, kept: int = 400_000):
+    def __init__(self, path: str, drops_space: bool, kept: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

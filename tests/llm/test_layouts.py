@@ -6,13 +6,15 @@ import base64
 import hashlib
 import os
 import random
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventkeep.llm import archives, mixing, packing, token_files, top_vectors, url_trust
+from eventkeep.llm import archives, common, mixing, packing, token_files, top_vectors, url_trust
 from eventkeep.llm.common import new_folder
 
 DOCS = "doc_id long, text string"
@@ -99,6 +101,16 @@ def test_archives_return_every_payload(spark):
     assert len([c for c in chunks if c["page_id"] == 5]) == 3
 
 
+def test_memory_is_given_back_after_each_slice_of_text(monkeypatch):
+    pool = Mock()
+    monkeypatch.setattr(common.pa, "default_memory_pool", lambda: pool)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(12)), "text": ["x" * 100] * 12})
+    slices = common.sliced([batch], 300)
+    for n, part in enumerate(slices):
+        assert part.num_rows <= 3 and pool.release_unused.call_count == n
+    assert n >= 3
+
+
 def test_token_files_give_each_document_by_key(spark):
     path, folder = vocabulary("byte_bpe_50k.json"), new_folder(spark)
     rows = [(7 * i - 20, t) for i, t in enumerate(TEXTS)]

@@ -249,15 +249,20 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def clean_parts(batch: pa.RecordBatch, field: Field) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` whose text isn't judged toxic, slice by slice, so that no second copy of the batch is held."""
+    texts = pa.RecordBatch.from_arrays([pa.array(range(batch.num_rows)), batch.column("text")], names=["row", "text"])
+    for part in sliced([texts], SLICE_BYTES):
+        scores = field.score(*field.tokens(part.column(1)))
+        yield batch.slice(part.column(0)[0].as_py(), part.num_rows).filter(pa.array(scores < THRESHOLD))
+
+
 def without_toxic(docs: DataFrame, field: Field) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text isn't judged toxic."""
     shared = docs.sparkSession.sparkContext.broadcast(field)  # of a fixed size
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.schema.get_field_index("text")
-            texts = pa.RecordBatch.from_arrays([pa.array(range(batch.num_rows)), batch.column(place)], names=["row", "text"])
-            scores = [shared.value.score(*shared.value.tokens(part.column(1))) for part in sliced([texts], SLICE_BYTES)]
-            yield batch.filter(pa.array(np.concatenate([*scores, []]) < THRESHOLD))
+            yield from clean_parts(batch, shared.value)
 
     return docs.mapInArrow(keep, docs.schema)

@@ -104,6 +104,14 @@ def test_toxic_words_are_found_in_unseen_texts(spark):
     assert {r["row"] for r in kept.collect()} == {i for i, r in found.items() if r["score"] < toxicity.THRESHOLD}
 
 
+def test_documents_that_stay_are_handed_on_in_small_parts(monkeypatch):
+    monkeypatch.setattr(toxicity, "SLICE_BYTES", 400)
+    batch = pa.RecordBatch.from_pydict({"row": list(range(40)), "text": [" ".join(words(i, 20)) for i in range(40)]})
+    parts = list(toxicity.clean_parts(batch, toxicity.fit(pa.array(["a b", "c d"]), np.array([False, False]))))
+    assert [i for p in parts for i in p.column("row").to_pylist()] == list(range(40))
+    assert max(p.num_rows for p in parts) <= 5
+
+
 def tree_chance(counts: Counter, context: bytes, byte: int) -> float:
     """The probability of ``byte`` after ``context``, from (context, byte) counts, by the definition of context tree weighting."""
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventkeep.llm.common import ENCODED_BYTES, encoder, partitions, sliced, stored
+from eventkeep.llm.common import SLICE_BYTES, encoder, partitions, sliced, stored
 
 CAPACITY = 2048
 END_ID = 0
@@ -33,7 +33,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer, True).encode
-        for batch in sliced(batches, ENCODED_BYTES):
+        for batch in sliced(batches, SLICE_BYTES):
             ids, sizes = encode(batch.column(1))
             ids = np.insert(ids, np.cumsum(sizes), end_id).astype(id_type)
             sizes = sizes + 1

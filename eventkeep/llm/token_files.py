@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkeep.llm.common import ENCODED_BYTES, encoder, new_folder, partitions, sliced, stored
+from eventkeep.llm.common import SLICE_BYTES, encoder, new_folder, partitions, sliced, stored
 
 END_ID = 2
 ID_TYPE = "<u2"
@@ -115,7 +115,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, files: int |
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, keys, lengths, last = encoder(tokenizer, False).encode, [], [], None
-        for batch in sliced(batches, ENCODED_BYTES):
+        for batch in sliced(batches, SLICE_BYTES):
             key = batch.column(0).to_numpy(zero_copy_only=False)
             new = np.concatenate([[last is None or key[0] != last], key[1:] != key[:-1]]) if len(key) else np.empty(0, bool)
             batch, last = batch.filter(pa.array(new)), key[-1] if len(key) else last

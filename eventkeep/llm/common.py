@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 HOT_PARTS = 1000
 #: Text that is worked on at once where each word needs many numbers.
 SLICE_BYTES = 2 << 20
+#: So many pieces of text are encoded as one, and so many of those in one call.
+JOINED, CALLED = 50, 100
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -112,7 +114,8 @@ class Encoder:
     vocabulary that drops it, else before a single space that starts a word.
     Texts in which such a cut could move a token boundary are encoded whole.
     Pieces are remembered from one batch to the next; when there are ``kept`` of
-    them, those used most stay.
+    them, those used most stay. New ones are encoded many at a time, with a
+    special token of the vocabulary between them, which no other token can cross.
     """
 
     def __init__(self, path: str, drops_space: bool, kept: int = 400_000):
@@ -121,6 +124,8 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.drops_space, self.kept = drops_space, kept
+        exact = [(i, x.content) for i, x in self.tokenizer.get_added_tokens_decoder().items() if not (x.lstrip or x.rstrip or x.single_word or x.normalized)]
+        self.mark, self.mark_text = min(exact, default=(None, ""))
         self.clear()
 
     def clear(self) -> None:
@@ -137,13 +142,28 @@ class Encoder:
         self.lengths, self.uses = self.lengths[stay], self.uses[stay]
         self.starts = np.cumsum(self.lengths) - self.lengths
 
+    def encode_each(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and how many each has."""
+        found = [np.array(x.ids, "u4") for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.concatenate(found), np.array([len(x) for x in found], "i8")
+
+    def encode_joined(self, pieces: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What ``encode_each`` gives, in parts and with less work for each piece."""
+        groups = [pieces[i : i + JOINED] for i in range(0, len(pieces), JOINED)]
+        for i in range(0, len(groups), CALLED):
+            called = groups[i : i + CALLED]
+            texts = [self.mark_text.join([*group, ""]) for group in called]
+            for group, found in zip(called, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                ids = np.array(found.ids, "u4")
+                ends = np.flatnonzero(ids == self.mark) if self.mark is not None else []
+                if len(ends) == len(group):
+                    yield np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+                else:  # a piece holds the mark itself, or there is none
+                    yield self.encode_each(group)
+
     def learn(self, pieces: list[str]) -> None:
-        lengths, ids = [], []
-        for i in range(0, len(pieces), 5000):
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces[i : i + 5000], add_special_tokens=False)]
-            lengths += map(len, found)
-            ids.append(np.fromiter(chain.from_iterable(found), "u4"))
-        size = np.array(lengths, "i8")
+        ids, lengths = zip(*self.encode_joined(pieces))
+        size = np.concatenate(lengths)
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(size) - size])
         self.lengths = np.concatenate([self.lengths, size])
         self.uses = np.concatenate([self.uses, np.zeros(len(size), "i8")])
@@ -166,10 +186,11 @@ class Encoder:
             codes, pieces = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
         if len(self.places) > self.kept:
             self.forget()
-        pieces = pieces.to_pylist()
-        if new := [x for x in pieces if x not in self.places]:
-            self.learn(new)
-        place = np.fromiter((self.places[x] for x in pieces), "i8", len(pieces))
+        pieces = pieces.to_numpy(zero_copy_only=False).tolist()
+        place = np.fromiter(map(self.places.get, pieces, repeat(-1)), "i8", len(pieces))
+        if len(new := np.flatnonzero(place < 0)):
+            place[new] = np.arange(len(new)) + len(self.places)
+            self.learn([pieces[i] for i in new])
         self.uses[place] += np.bincount(codes, minlength=len(pieces))
         at = place[codes]
         lengths = self.lengths[at]

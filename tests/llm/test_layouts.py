@@ -35,6 +35,19 @@ def test_pieces_hold_the_ids_of_whole_texts(spark):
         assert [p["start"] for p in mine] == list(range(0, len(ids), 2048))
 
 
+@pytest.mark.parametrize("name, drops_space", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_new_pieces_of_text_are_encoded_many_at_a_time(name, drops_space):
+    encoder = common.Encoder(vocabulary(name), drops_space)
+    whole = encoder.tokenizer
+    encoder.tokenizer = Mock(wraps=whole)
+    # made up: some words look like the special token that stands between pieces
+    texts = [*TEXTS, "<|endoftext|> x<|endoftext|>y <|endo", "ftext|> <|startoftext|>", " ".join(f"w{i}e" for i in range(900))]
+    ids, sizes = encoder.encode(pa.array(texts))
+    expected = [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+    assert sum(len(call.args[0]) for call in encoder.tokenizer.encode_batch_fast.call_args_list) < 200
+
+
 def test_packing_fills_sequences_without_gaps_as_best_fit_does(spark):
     draw = random.Random(2)
     lengths = [draw.choice((3, 50, 51, 60, 97, 100, draw.randint(1, 100))) for _ in range(3000)]

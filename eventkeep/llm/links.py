@@ -14,6 +14,7 @@ size. They only set the order, so that any mix-up costs time and no link.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,7 +27,9 @@ from pyspark.sql import functions as F
 from eventkeep.llm.common import SLICE_BYTES, gather_runs, partitions, sliced, stored
 
 #: Counts of elements are kept in so many cells, summed in blocks, so many at a time.
-CELLS, BLOCKS, FAN_IN = 1 << 21, 16, 64
+CELLS, BLOCKS, FAN_IN = 1 << 21, 64, 64
+#: So many changes of texts are put in order at once, besides those of one text.
+CHANGES = 1 << 19
 #: An element is frequent if its cell has over so many more than cells have on average, times two.
 FREQUENT = 100
 
@@ -41,10 +44,20 @@ def mixed(x: np.ndarray, salt: int) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def packed(cells: np.ndarray) -> bytes:
+    """Counts as compressed bytes: a small partition fills few cells, so its table is mostly zeros."""
+    return zlib.compress(cells.tobytes(), 1)
+
+
+def unpacked(row: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(row), "i8")
+
+
 def element_counts(docs: DataFrame, elements: Elements) -> np.ndarray:
     """How many elements of all texts fall into each cell: a table of fixed size.
 
     The tables of the input's partitions are added up in rounds, a few at a time.
+    They travel compressed and in blocks, so that many partitions take little memory.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,20 +66,20 @@ def element_counts(docs: DataFrame, elements: Elements) -> np.ndarray:
             for part in sliced([batch.select(["doc_id", "text"])], SLICE_BYTES):
                 cells += np.bincount((elements(part.column(1))[1] % np.uint64(CELLS)).astype("i8"), minlength=CELLS)
         if cells.any():
-            rows = [c.tobytes() for c in np.split(cells, BLOCKS)]
+            rows = [packed(c) for c in np.split(cells, BLOCKS)]
             yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()] * BLOCKS), pa.array(range(BLOCKS)), pa.array(rows, pa.binary())], names=["part", "block", "cells"])
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(CELLS // BLOCKS, "i8")
         for row in group["cells"]:
-            total += np.frombuffer(row, "i8")
-        return pd.DataFrame({"part": [group["part"].iloc[0] // FAN_IN], "block": [group["block"].iloc[0]], "cells": [total.tobytes()]})
+            total += unpacked(row)
+        return pd.DataFrame({"part": [group["part"].iloc[0] // FAN_IN], "block": [group["block"].iloc[0]], "cells": [packed(total)]})
 
     shape = "part long, block long, cells binary"
     tables = stored(docs.select("doc_id", "text").mapInArrow(count, shape))
     while (tables.agg(F.max("part")).first()[0] or 0) > 0:
         tables = stored(tables.groupBy("block", F.floor(F.col("part") / FAN_IN)).applyInPandas(add, shape))
-    found = {r["block"]: np.frombuffer(r["cells"], "i8") for r in tables.collect()}
+    found = {r["block"]: unpacked(r["cells"]) for r in tables.collect()}
     return np.concatenate([found.get(i, np.zeros(CELLS // BLOCKS, "i8")) for i in range(BLOCKS)])
 
 
@@ -133,6 +146,16 @@ def element_sets(docs: DataFrame, elements: Elements) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(collect, "doc_id long, bag array<long>")
 
 
+def parts_of(batches: Iterator[pa.RecordBatch], sizes: int, most: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in parts whose column number ``sizes`` adds up to less than ``most``, the first row aside."""
+    for batch in batches:
+        part = np.cumsum(batch.column(sizes).to_numpy(zero_copy_only=False).astype("i8")) // most
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
+        for first, end in zip(cuts, cuts[1:]):
+            if end > first:
+                yield batch.slice(first, end - first)
+
+
 def may_link(percent: int, n: Column, place: Column, m: Column, other: Column) -> Column:
     """If sets of n and m elements can be linked that have their first common one at these places."""
     least = percent * (n + m)  # of 100 + percent times the common ones
@@ -180,7 +203,7 @@ def edited_alike(docs: DataFrame, spokes: DataFrame, groups: DataFrame, elements
     changed = both.select("centre", "doc_id", "group", "n", (F.size("added") + F.size("left")).alias("d"), F.size("added").alias("added"), F.concat("added", "left").alias("changes"))
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts_of(batches, 4, CHANGES):
             n, d, added = [batch.column(i).to_numpy(zero_copy_only=False).astype("i8") for i in (3, 4, 5)]
             change = batch.column(6).flatten().to_numpy(zero_copy_only=False)
             row = np.repeat(np.arange(len(d)), d)

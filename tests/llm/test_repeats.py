@@ -6,7 +6,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from eventkeep.llm import links, periodic_runs, shingle_links, whitening
 
@@ -98,6 +100,25 @@ def test_links_match_brute_force(spark, monkeypatch, frequent):
     assert 10 < len(set(got.values())) < 150
 
 
+def test_counts_of_many_small_partitions_take_little_room(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(links, "stored", lambda df, keep=links.stored: tables.append(keep(df)) or tables[-1])
+    rows = [(i, f"one two three four w{i}") for i in range(130)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(70, "doc_id")
+    counts = links.element_counts(docs, shingle_links.shingles)
+    elements = shingle_links.shingles(pa.array([t for _, t in rows]))[1]
+    assert np.array_equal(counts, np.bincount((elements % np.uint64(links.CELLS)).astype("i8"), minlength=links.CELLS))
+    assert tables[0].agg(F.sum(F.octet_length("cells"))).first()[0] < 8 * links.CELLS
+
+
+def test_rows_are_worked_on_in_parts_of_bounded_size():
+    batch = pa.RecordBatch.from_pydict({"row": list(range(7)), "size": [3, 3, 3, 50, 0, 4, 4]})
+    parts = list(links.parts_of(iter([batch, batch.slice(0, 0)]), 1, 10))
+    assert [x for part in parts for x in part.column(0).to_pylist()] == list(range(7))
+    assert [part.num_rows for part in parts] == [3, 2, 2]
+    assert all(sum(part.column(1).to_pylist()[1:]) < 10 for part in parts)
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 40])
 def test_eigenvectors_match_numpy(size):
     draw = np.random.default_rng(size)
